@@ -33,9 +33,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     lineage or keep state write there. Raises if none is configured, because a
     machine-local fallback would not survive the loss of an executor.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared location"
