@@ -204,3 +204,22 @@ def redelivery_changes(spark: SparkSession, source: str) -> DataFrame:
     return both.select("file_name", "replaces", "tree_id", change.alias("change")).orderBy(
         "file_name", "tree_id"
     )
+
+
+# Statements of the same results in plain SQL over the tables as views. Tests run them on
+# DuckDB and compare with the DataFrame jobs.
+CURRENT_DELIVERY_FILES_SQL = """
+SELECT file_name, campaign_year, sender, received_at, encoding, line_ending, replaces
+FROM deliveries
+WHERE file_name NOT IN (SELECT replaces FROM deliveries WHERE replaces IS NOT NULL)
+ORDER BY file_name"""
+
+STRIP_REPEATED_HEADERS_SQL = """
+WITH l AS (
+  SELECT file_name, line_no, line,
+         regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{FEFF}', '') AS form
+  FROM delivery_lines),
+h AS (SELECT file_name, form AS header FROM l WHERE line_no = 1)
+SELECT l.file_name, l.line_no, l.line FROM l LEFT JOIN h USING (file_name)
+WHERE h.header IS NULL OR l.form <> h.header
+ORDER BY l.file_name, l.line_no"""

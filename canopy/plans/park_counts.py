@@ -319,3 +319,120 @@ def borough_summary(spark: SparkSession, source: str, year: int = DEFAULT_YEAR)
         F.coalesce("trees", zero).alias("trees"),
         (F.coalesce("trees", zero) / F.col("ash_trees_estimated")).cast("double").alias("coverage"),
     ).orderBy("borough_code")
+
+
+# Statements of the same results in plain SQL over the tables as views (default
+# parameters: year 2016, other year 2015, k = 10, markers ['NA']). Tests run them on DuckDB
+# and compare with the DataFrame jobs.
+_PARK = "park_name IS NOT NULL AND park_name <> ''"
+
+RECORD_COUNT_SQL = "SELECT count(*) AS count FROM injections WHERE campaign_year = 2016"
+
+PARK_RECORD_COUNT_SQL = f"SELECT count(*) AS count FROM injections WHERE campaign_year = 2016 AND {_PARK}"
+
+DISTINCT_PARKS_SQL = f"""
+SELECT DISTINCT park_name AS park FROM injections
+WHERE campaign_year = 2016 AND {_PARK} ORDER BY park"""
+
+PARK_RECORD_COUNTS_SQL = f"""
+SELECT park_name AS park, count(*) AS count FROM injections
+WHERE campaign_year = 2016 AND {_PARK} GROUP BY park_name ORDER BY park"""
+
+TOP_PARKS_SQL = f"""
+SELECT park, count, CAST(row_number() OVER (ORDER BY count DESC, park) AS INTEGER) AS rank
+FROM (SELECT park_name AS park, count(*) AS count FROM injections
+      WHERE campaign_year = 2016 AND {_PARK} GROUP BY park_name)
+ORDER BY rank LIMIT 10"""
+
+COMMON_PARKS_SQL = f"""
+SELECT park_name AS park FROM injections WHERE campaign_year = 2016 AND {_PARK}
+INTERSECT
+SELECT park_name AS park FROM injections WHERE campaign_year = 2015 AND {_PARK}
+ORDER BY park"""
+
+YEARLY_PARK_COUNTS_SQL = f"""
+SELECT campaign_year, park_name AS park, count(*) AS count FROM injections
+WHERE {_PARK} GROUP BY campaign_year, park_name ORDER BY campaign_year, park"""
+
+TOP_PARKS_PER_YEAR_SQL = f"""
+SELECT * FROM (
+  SELECT campaign_year, park, count,
+         CAST(row_number() OVER (PARTITION BY campaign_year ORDER BY count DESC, park) AS INTEGER) AS rank
+  FROM (SELECT campaign_year, park_name AS park, count(*) AS count FROM injections
+        WHERE {_PARK} GROUP BY campaign_year, park_name))
+WHERE rank <= 10 ORDER BY campaign_year, rank"""
+
+PARK_SHARE_SQL = f"""
+SELECT park, count, count / sum(count) OVER () AS share
+FROM (SELECT park_name AS park, count(*) AS count FROM injections
+      WHERE campaign_year = 2016 AND {_PARK} GROUP BY park_name)
+ORDER BY park"""
+
+YEAR_SUMMARY_SQL = f"""
+SELECT campaign_year, count(*) AS records,
+       count(*) FILTER (WHERE {_PARK}) AS park_records,
+       count(DISTINCT park_name) FILTER (WHERE {_PARK}) AS parks
+FROM injections GROUP BY campaign_year ORDER BY campaign_year"""
+
+PARK_COUNTS_WITH_MARKERS_SQL = f"""
+SELECT park_name AS park, count(*) AS count FROM injections
+WHERE campaign_year = 2016 AND {_PARK} AND park_name <> 'NA'
+GROUP BY park_name ORDER BY park"""
+
+PARK_COUNTS_REPORT_LINES_SQL = f"""
+SELECT row_number() OVER (ORDER BY park) AS line_no, park || ',' || CAST(count AS VARCHAR) AS line
+FROM (SELECT park_name AS park, count(*) AS count FROM injections
+      WHERE campaign_year = 2016 AND {_PARK} GROUP BY park_name)
+ORDER BY line_no"""
+
+BOROUGH_PARK_COUNTS_SQL = f"""
+SELECT borough_code, park_name AS park, count(*) AS count FROM injections
+WHERE campaign_year = 2016 AND {_PARK} GROUP BY borough_code, park_name ORDER BY borough_code, park"""
+
+COMMON_PARKS_ALL_YEARS_SQL = f"""
+SELECT park_name AS park FROM injections WHERE {_PARK} GROUP BY park_name
+HAVING count(DISTINCT campaign_year) = (SELECT count(DISTINCT campaign_year) FROM injections)
+ORDER BY park"""
+
+PARK_FIRST_LAST_YEAR_SQL = f"""
+SELECT park_name AS park, min(campaign_year) AS first_year, max(campaign_year) AS last_year,
+       CAST(count(DISTINCT campaign_year) AS INTEGER) AS n_years,
+       count(DISTINCT campaign_year) = (SELECT count(DISTINCT campaign_year) FROM injections) AS every_year
+FROM injections WHERE {_PARK} GROUP BY park_name ORDER BY park"""
+
+PARK_RANK_BY_YEAR_SQL = f"""
+SELECT campaign_year, park, count,
+       CAST(dense_rank() OVER (PARTITION BY campaign_year ORDER BY count DESC) AS INTEGER) AS rank
+FROM (SELECT campaign_year, park_name AS park, count(*) AS count FROM injections
+      WHERE {_PARK} GROUP BY campaign_year, park_name)
+ORDER BY campaign_year, rank, park"""
+
+YEAR_OVER_YEAR_PARK_CHANGE_SQL = f"""
+SELECT park_name AS park,
+       count(*) FILTER (WHERE campaign_year = 2016) AS count_y,
+       count(*) FILTER (WHERE campaign_year = 2015) AS count_prev,
+       count(*) FILTER (WHERE campaign_year = 2016) - count(*) FILTER (WHERE campaign_year = 2015) AS delta
+FROM injections WHERE campaign_year IN (2016, 2015) AND {_PARK}
+GROUP BY park_name ORDER BY park"""
+
+PARKS_NEW_AND_DROPPED_SQL = f"""
+SELECT park, CASE WHEN in1 THEN 'new' ELSE 'dropped' END AS status FROM (
+  SELECT park_name AS park, bool_or(campaign_year = 2016) AS in1, bool_or(campaign_year = 2015) AS in2
+  FROM injections WHERE campaign_year IN (2016, 2015) AND {_PARK} GROUP BY park_name)
+WHERE in1 <> in2 ORDER BY park"""
+
+FILE_RECORD_COUNTS_SQL = f"""
+SELECT file_name, count(*) AS records, count(DISTINCT line_no) AS lines,
+       count(*) FILTER (WHERE {_PARK}) AS park_records, max(received_at) AS received_at
+FROM injections GROUP BY file_name ORDER BY file_name"""
+
+BOROUGH_SUMMARY_SQL = f"""
+SELECT b.borough_code, b.borough_name,
+       coalesce(i.records, 0) AS records, coalesce(i.park_records, 0) AS park_records,
+       coalesce(i.parks, 0) AS parks, coalesce(i.trees, 0) AS trees,
+       coalesce(i.trees, 0) / b.ash_trees_estimated AS coverage
+FROM boroughs b LEFT JOIN (
+  SELECT borough_code, count(*) AS records, count(*) FILTER (WHERE {_PARK}) AS park_records,
+         count(DISTINCT park_name) FILTER (WHERE {_PARK}) AS parks, count(DISTINCT tree_id) AS trees
+  FROM injections WHERE campaign_year = 2016 GROUP BY borough_code) i
+ON b.borough_code = i.borough_code ORDER BY b.borough_code"""

@@ -45,7 +45,7 @@ def latest_records(df: DataFrame) -> DataFrame:
 
 def latest_record_per_tree_year(spark: SparkSession, source: str) -> DataFrame:
     """Upsert view: the most recently received record of each tree in each campaign year."""
-    return latest_records(injections(spark, source).select(*INJECTION_COLUMNS))
+    return latest_records(injections(spark, source).select(*INJECTION_COLUMNS)).orderBy("tree_id", "campaign_year")
 
 
 def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
@@ -287,3 +287,96 @@ def species_mix_by_borough(spark: SparkSession, source: str, year: int = DEFAULT
         .select("borough_code", "species", "trees", (F.col("trees") / F.col("_total")).alias("share"))
         .orderBy("borough_code", "species")
     )
+
+
+# Statements of the same results in plain SQL over the tables as views (default
+# parameters). Exact copies share file_name and line_no and are equal rows, so
+# ``SELECT DISTINCT *`` keeps one of each. Tests run them on DuckDB.
+_UNIQUE = "(SELECT DISTINCT * FROM injections)"
+_COLS = ", ".join(INJECTION_COLUMNS)
+
+DEDUP_INJECTIONS_SQL = f"SELECT DISTINCT {_COLS} FROM injections"
+
+LATEST_RECORD_PER_TREE_YEAR_SQL = f"""
+SELECT {_COLS} FROM {_UNIQUE}
+QUALIFY row_number() OVER (PARTITION BY tree_id, campaign_year
+                           ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1
+ORDER BY tree_id, campaign_year"""
+
+VALIDATE_INJECTION_RECORDS_SQL = f"""
+SELECT file_name, line_no, tree_id, reasons FROM (
+  SELECT file_name, line_no, tree_id, list_filter([
+    CASE WHEN dbh_cm IS NULL THEN 'dbh_missing' END,
+    CASE WHEN dbh_cm IS NOT NULL AND NOT (dbh_cm > 0 AND dbh_cm <= 300) THEN 'dbh_out_of_range' END,
+    CASE WHEN injected_on IS NULL THEN 'date_missing' END,
+    CASE WHEN injected_on IS NOT NULL
+              AND year(injected_on AT TIME ZONE 'UTC') <> campaign_year THEN 'date_outside_campaign' END,
+    CASE WHEN x_coord IS NULL OR y_coord IS NULL THEN 'coords_missing' END], lambda x: x IS NOT NULL) AS reasons
+  FROM {_UNIQUE})
+WHERE len(reasons) > 0 ORDER BY file_name, line_no"""
+
+TREE_TREATMENT_HISTORY_SQL = """
+SELECT tree_id, list_sort(list(campaign_year)) AS years, min(campaign_year) AS first_year,
+       max(campaign_year) AS last_year, CAST(count(*) AS INTEGER) AS n_years,
+       CAST(coalesce(max(gap), 0) AS INTEGER) AS max_gap
+FROM (SELECT tree_id, campaign_year,
+             campaign_year - lag(campaign_year) OVER (PARTITION BY tree_id ORDER BY campaign_year) AS gap
+      FROM (SELECT DISTINCT tree_id, campaign_year FROM injections))
+GROUP BY tree_id ORDER BY tree_id"""
+
+RETREATMENT_INTERVALS_SQL = """
+SELECT * FROM (
+  SELECT tree_id, campaign_year,
+         lag(campaign_year) OVER (PARTITION BY tree_id ORDER BY campaign_year) AS previous_year,
+         campaign_year - lag(campaign_year) OVER (PARTITION BY tree_id ORDER BY campaign_year) AS gap_years
+  FROM (SELECT DISTINCT tree_id, campaign_year FROM injections))
+WHERE previous_year IS NOT NULL ORDER BY tree_id, campaign_year"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT file_name, line_no, tree_id, campaign_year,
+       CAST(floor((epoch_us(received_at) - epoch_us(injected_on)) / 86400000000.0) AS BIGINT) AS days_late
+FROM {_UNIQUE}
+WHERE injected_on IS NOT NULL AND epoch_us(received_at) - epoch_us(injected_on) > 30 * 86400000000
+ORDER BY file_name, line_no"""
+
+DELIVERY_LAG_BY_BOROUGH_SQL = f"""
+SELECT borough_code, campaign_year, count(*) AS n,
+       quantile_disc(lag, 0.5) AS median_s, max(lag) AS max_s
+FROM (SELECT borough_code, campaign_year,
+             CAST(floor(epoch_us(received_at) / 1000000.0) AS BIGINT)
+             - CAST(floor(epoch_us(injected_on) / 1000000.0) AS BIGINT) AS lag
+      FROM {_UNIQUE} WHERE injected_on IS NOT NULL)
+GROUP BY borough_code, campaign_year ORDER BY borough_code, campaign_year"""
+
+WEEKLY_INJECTION_COUNTS_SQL = f"""
+SELECT borough_code, CAST(date_trunc('week', injected_on AT TIME ZONE 'UTC') AS DATE) AS week_start,
+       count(*) AS records
+FROM {_UNIQUE} WHERE campaign_year = 2016 AND injected_on IS NOT NULL
+GROUP BY ALL ORDER BY borough_code, week_start"""
+
+CAMPAIGN_PROGRESS_CUMULATIVE_SQL = f"""
+SELECT borough_code, day, records,
+       sum(records) OVER (PARTITION BY borough_code ORDER BY day) AS running
+FROM (SELECT borough_code, CAST(injected_on AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS records
+      FROM {_UNIQUE} WHERE campaign_year = 2016 AND injected_on IS NOT NULL GROUP BY ALL)
+ORDER BY borough_code, day"""
+
+DBH_STATS_BY_PARK_SQL = f"""
+SELECT park_name AS park, count(*) AS n, min(dbh_cm) AS min_cm, max(dbh_cm) AS max_cm,
+       avg(dbh_cm) AS mean_cm, median(dbh_cm) AS median_cm
+FROM {_UNIQUE}
+WHERE campaign_year = 2016 AND park_name IS NOT NULL AND park_name <> ''
+  AND dbh_cm IS NOT NULL AND dbh_cm > 0 AND dbh_cm <= 300
+GROUP BY park_name ORDER BY park"""
+
+DOSE_PER_CM_BY_PRODUCT_SQL = f"""
+SELECT product, campaign_year, count(*) AS n, avg(dose_ml / dbh_cm) AS ml_per_cm
+FROM {_UNIQUE}
+WHERE dbh_cm IS NOT NULL AND dbh_cm > 0 AND dbh_cm <= 300 AND dose_ml IS NOT NULL
+GROUP BY product, campaign_year ORDER BY product NULLS FIRST, campaign_year"""
+
+SPECIES_MIX_BY_BOROUGH_SQL = """
+SELECT borough_code, species, trees, trees / sum(trees) OVER (PARTITION BY borough_code) AS share
+FROM (SELECT borough_code, species, count(DISTINCT tree_id) AS trees
+      FROM injections WHERE campaign_year = 2016 GROUP BY borough_code, species)
+ORDER BY borough_code, species NULLS FIRST"""

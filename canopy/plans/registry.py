@@ -221,3 +221,35 @@ def infer_missing_park_names(
         F.col("_b.support").alias("support"),
         (-F.col("_b.nearness")).alias("distance_m"),
     ).orderBy("file_name", "line_no")
+
+
+# Statements of the same results in plain SQL over the tables as views (default
+# parameters). Tests run them on DuckDB.
+_PARK = "park_name IS NOT NULL AND park_name <> ''"
+
+UNREGISTERED_PARK_NAMES_SQL = f"""
+SELECT park_name AS park, count(*) AS records, count(DISTINCT campaign_year) AS years
+FROM injections WHERE {_PARK} AND park_name NOT IN (SELECT park_name FROM parks)
+GROUP BY park_name ORDER BY park"""
+
+REGISTERED_PARKS_WITHOUT_TREATMENT_SQL = """
+SELECT park_id, park_name, borough_code FROM parks
+WHERE (retired_on IS NULL OR retired_on >= TIMESTAMPTZ '2017-01-01 00:00:00+00')
+  AND park_name NOT IN (SELECT park_name FROM injections
+                        WHERE campaign_year = 2016 AND park_name IS NOT NULL)
+ORDER BY park_id"""
+
+PARK_TREATMENT_DENSITY_SQL = """
+SELECT p.park_id, p.park_name, t.trees, t.trees / p.area_ha AS per_ha
+FROM parks p JOIN (SELECT park_name, count(DISTINCT tree_id) AS trees FROM injections
+                   WHERE campaign_year = 2016 GROUP BY park_name) t ON p.park_name = t.park_name
+WHERE p.area_ha > 0 ORDER BY p.park_id"""
+
+PARK_REGISTRY_ENRICH_SQL = f"""
+SELECT i.file_name, i.line_no, i.tree_id, i.park_name, r.park_id, r.borough_code AS park_borough
+FROM (SELECT DISTINCT file_name, line_no, tree_id, park_name FROM injections
+      WHERE campaign_year = 2016 AND {_PARK}) i
+LEFT JOIN (SELECT park_name, park_id, borough_code FROM parks
+           QUALIFY row_number() OVER (PARTITION BY park_name ORDER BY park_id) = 1) r
+  ON i.park_name = r.park_name
+ORDER BY i.file_name, i.line_no"""
