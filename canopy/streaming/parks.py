@@ -46,30 +46,31 @@ def stream_park_counts(spark: SparkSession, source: str, state: str | None = Non
     return run_park_counts(spark, table_stream(spark, source, "injections"), folder).orderBy("park")
 
 
+def first_sightings(records: DataFrame) -> DataFrame:
+    """Streaming aggregation: per park, the earliest received row (ties to the least year)."""
+    return (
+        records.where(names_park())
+        .groupBy(F.col("park_name").alias("park"))
+        .agg(F.min(F.struct("received_at", "campaign_year")).alias("_m"))
+        .select("park", F.col("_m.received_at").alias("first_received_at"), F.col("_m.campaign_year").alias("first_year"))
+    )
+
+
 def run_first_seen_parks(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
-    """Append each park name to ``<folder>/first_seen`` the first time a record names it.
+    """Keep ``<folder>/first_seen``: one row per park name, announced when first seen.
 
-    Per micro-batch: the earliest received row of each park in the batch (ties to the
-    least campaign year), minus names already announced. The announced table is the
-    job's memory across restarts; replaying a batch announces nothing twice. With
-    records arriving in ``received_at`` order, the first batch naming a park holds its
-    earliest record.
+    The earliest sighting of each name lives in the checkpointed aggregation state; update
+    mode emits a name when it first appears and again only if a record received even
+    earlier arrives later, in which case its row is replaced, never duplicated. With
+    records arriving in ``received_at`` order a name is written exactly once. Restarts
+    resume from the state and the processed-file log, so no name is announced twice.
     """
     table = os.path.join(folder, "first_seen")
 
     def announce(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        firsts = (
-            batch.where(names_park())
-            .groupBy(F.col("park_name").alias("park"))
-            .agg(F.min(F.struct("received_at", "campaign_year")).alias("_m"))
-            .select("park", F.col("_m.received_at").alias("first_received_at"), F.col("_m.campaign_year").alias("first_year"))
-        )
-        seen = read_table_or_empty(s, table, FIRST_SEEN_SCHEMA).select("park")
-        new = firsts.join(seen, "park", "left_anti").checkpoint()
-        new.write.mode("append").parquet(table)
-
-    writer = records.writeStream.foreachBatch(announce)
+        upsert(batch.sparkSession, table, batch, ["park"], FIRST_SEEN_SCHEMA)
+
+    writer = first_sightings(records).writeStream.outputMode("update").foreachBatch(announce)
     run_available(writer, os.path.join(folder, "checkpoint"))
     return read_table_or_empty(spark, table, FIRST_SEEN_SCHEMA)
 
