@@ -24,27 +24,35 @@ def render_line(columns: Sequence[str | Column], sep: str = ",") -> Column:
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "line_no") -> DataFrame:
     """Add consecutive numbers from 1 in the given order, without a single-task window.
 
-    The rows are range-partitioned and sorted within partitions, each partition numbers
-    its own rows, and a running sum over per-partition counts (one row per partition)
-    gives each partition its offset. The order must be total (unique keys) so that
-    recomputation numbers the same rows the same way.
+    The rows are range-partitioned on the order and sorted within partitions, then
+    checkpointed to the session's checkpoint folder, which fixes each row's partition and
+    position. ``monotonically_increasing_id`` then encodes both (partition in the upper
+    bits, position in the lower 33), a running sum over the per-partition counts (one row
+    per partition, so safe to broadcast) gives each partition its offset, and the number is
+    offset plus position. Nothing is computed twice and no task sees more than its range.
     """
+    from canopy.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols)
-    tagged = ranged.withColumn("_part", F.spark_partition_id())
-    within = tagged.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(*cols))
+    ranged = df.repartitionByRange(*cols).sortWithinPartitions(*cols).checkpoint()
+    mid = F.monotonically_increasing_id()
+    tagged = ranged.withColumn("_id", mid).select(
+        "*",
+        F.shiftright("_id", 33).alias("_part"),
+        (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_pos"),
     )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    # One row per partition: a size bounded by the partition count, safe to broadcast.
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
     return (
-        within.join(F.broadcast(offsets), "_part")
+        tagged.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long"))
-        .drop("_part", "_pos", "_offset")
+        .drop("_id", "_part", "_pos", "_offset")
     )
 
 

@@ -84,10 +84,14 @@ def common_parks(
         .where(F.col("campaign_year").isin(year, other_year) & names_park())
         .select("park_name", "campaign_year")
     )
+    # Two per-park flags merge map-side, so the plan has a single shuffle on the park.
     return (
         rows.groupBy(F.col("park_name").alias("park"))
-        .agg(F.count_distinct("campaign_year").alias("_years"))
-        .where(F.col("_years") == 2)
+        .agg(
+            F.bool_or(F.col("campaign_year") == year).alias("_in1"),
+            F.bool_or(F.col("campaign_year") == other_year).alias("_in2"),
+        )
+        .where(F.col("_in1") & F.col("_in2"))
         .select("park")
         .orderBy("park")
     )
@@ -125,20 +129,17 @@ def top_parks_per_year(spark: SparkSession, source: str, k: int = 10) -> DataFra
 def park_share(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each park's count and its share of the year's park-naming records.
 
-    The year's total is summed from the per-park counts and joined back on the year; the
-    totals table has one row per year, so it is broadcast.
+    The year's total is a window sum over the per-park counts of that year: one row per
+    distinct park name, so the window task holds aggregated rows only and the records are
+    scanned once.
     """
     counts = (
         _park_rows(_year(spark, source, year, "campaign_year", "park_name"))
         .groupBy("campaign_year", "park")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    totals = counts.groupBy("campaign_year").agg(F.sum("count").alias("_total"))
-    return (
-        counts.join(F.broadcast(totals), "campaign_year")
-        .select("park", "count", (F.col("count") / F.col("_total")).alias("share"))
-        .orderBy("park")
-    )
+    total = F.sum("count").over(Window.partitionBy("campaign_year"))
+    return counts.select("park", "count", (F.col("count") / total).alias("share")).orderBy("park")
 
 
 def year_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -184,8 +185,12 @@ def borough_park_counts(spark: SparkSession, source: str, year: int = DEFAULT_YE
 
 
 def _years_present(spark: SparkSession, source: str) -> DataFrame:
-    """One row: how many distinct campaign years the records hold."""
-    return injections(spark, source).agg(F.count_distinct("campaign_year").alias("_all_years"))
+    """One row: how many distinct campaign years the records hold.
+
+    A park's years are collected as a set: at most one entry per campaign year, so the
+    per-park state stays small and the aggregation needs one shuffle.
+    """
+    return injections(spark, source).agg(F.size(F.collect_set("campaign_year")).alias("_all_years"))
 
 
 def common_parks_all_years(spark: SparkSession, source: str) -> DataFrame:
@@ -197,7 +202,7 @@ def common_parks_all_years(spark: SparkSession, source: str) -> DataFrame:
     per_park = (
         _park_rows(injections(spark, source).select("campaign_year", "park_name"))
         .groupBy("park")
-        .agg(F.count_distinct("campaign_year").alias("_years"))
+        .agg(F.size(F.collect_set("campaign_year")).alias("_years"))
     )
     total = F.broadcast(_years_present(spark, source))
     return (
@@ -215,7 +220,7 @@ def park_first_last_year(spark: SparkSession, source: str) -> DataFrame:
         .agg(
             F.min("campaign_year").alias("first_year"),
             F.max("campaign_year").alias("last_year"),
-            F.count_distinct("campaign_year").cast("int").alias("n_years"),
+            F.size(F.collect_set("campaign_year")).alias("n_years"),
         )
     )
     total = F.broadcast(_years_present(spark, source))

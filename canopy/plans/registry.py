@@ -34,7 +34,7 @@ def unregistered_park_names(spark: SparkSession, source: str) -> DataFrame:
         injections(spark, source)
         .where(names_park())
         .groupBy(F.col("park_name").alias("park"))
-        .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("campaign_year").alias("years"))
+        .agg(F.count(F.lit(1)).alias("records"), F.size(F.collect_set("campaign_year")).cast("long").alias("years"))
     )
     registered = parks(spark, source).select(F.col("park_name").alias("park")).distinct()
     return per_name.join(registered, "park", "left_anti").orderBy("park")
