@@ -17,8 +17,16 @@ RECORD_KEY = ["file_name", "line_no"]
 
 
 def unique_records(df: DataFrame) -> DataFrame:
-    """One row per record line (``file_name``, ``line_no``): exact copies count once."""
-    return df.dropDuplicates(RECORD_KEY)
+    """One row per record line (``file_name``, ``line_no``): exact copies count once.
+
+    Rows sharing the record key are identical copies, so a distinct over the projected
+    columns, which include the key, keeps one row per record line. It plans as a hash
+    aggregate keyed on the columns, merged map-side before the shuffle.
+    """
+    missing = [c for c in RECORD_KEY if c not in df.columns]
+    if missing:
+        raise ValueError(f"the projection must keep the record key; missing {missing}")
+    return df.distinct()
 
 
 def dedup_injections(spark: SparkSession, source: str) -> DataFrame:

@@ -122,7 +122,7 @@ def park_registry_enrich(spark: SparkSession, source: str, year: int = DEFAULT_Y
         injections(spark, source)
         .where((F.col("campaign_year") == year) & names_park())
         .select("file_name", "line_no", "tree_id", "park_name")
-        .dropDuplicates(["file_name", "line_no"])
+        .distinct()
     )
     reg = (
         parks(spark, source)
@@ -195,11 +195,11 @@ def infer_missing_park_names(
     )
     unnamed = (
         df.where((F.col("site_type") == "park") & ~names_park(null_values))
-        .dropDuplicates(["file_name", "line_no"])
         .select(
             "file_name", "line_no", "tree_id", "campaign_year", "borough_code", "x_coord", "y_coord",
             cell_x.alias("cx"), cell_y.alias("cy"),
         )
+        .distinct()
     )
     cand = unnamed.join(spread, ["cx", "cy", "borough_code"])
     per_park = cand.groupBy("file_name", "line_no", "tree_id", "campaign_year", "borough_code", "park").agg(
