@@ -39,7 +39,7 @@ def strip_headers(lines: DataFrame) -> DataFrame:
 
 def strip_repeated_headers(spark: SparkSession, source: str) -> DataFrame:
     """Every delivered line except line 1 and later copies of the file's header."""
-    return strip_headers(delivery_lines(spark, source)).orderBy("file_name", "line_no")
+    return strip_headers(delivery_lines(spark, source))
 
 
 def is_blank(line: str = "line"):
@@ -72,7 +72,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def parse_delivery_lines(spark: SparkSession, source: str) -> DataFrame:
     """Each non-blank data line split into the ten header fields, with a malformed flag."""
     parsed = parse_lines(data_lines(delivery_lines(spark, source)))
-    return parsed.select("file_name", "line_no", *HEADER_FIELDS, "malformed").orderBy("file_name", "line_no")
+    return parsed.select("file_name", "line_no", *HEADER_FIELDS, "malformed")
 
 
 def _reason(parsed: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def split_delivery_lines(spark: SparkSession, source: str) -> tuple[DataFrame, D
 def quarantine_malformed_lines(spark: SparkSession, source: str) -> DataFrame:
     """Delivered data lines that are not well-formed ten-field records, with the reason."""
     _, bad = split_delivery_lines(spark, source)
-    return bad.orderBy("file_name", "line_no")
+    return bad
 
 
 def write_quarantine(spark: SparkSession, source: str, good_path: str, quarantine_path: str) -> None:
@@ -201,9 +201,7 @@ def redelivery_changes(spark: SparkSession, source: str) -> DataFrame:
         .when(same, "same")
         .otherwise("changed")
     )
-    return both.select("file_name", "replaces", "tree_id", change.alias("change")).orderBy(
-        "file_name", "tree_id"
-    )
+    return both.select("file_name", "replaces", "tree_id", change.alias("change"))
 
 
 # Statements of the same results in plain SQL over the tables as views. Tests run them on
@@ -221,5 +219,4 @@ WITH l AS (
   FROM delivery_lines),
 h AS (SELECT file_name, form AS header FROM l WHERE line_no = 1)
 SELECT l.file_name, l.line_no, l.line FROM l LEFT JOIN h USING (file_name)
-WHERE h.header IS NULL OR l.form <> h.header
-ORDER BY l.file_name, l.line_no"""
+WHERE h.header IS NULL OR l.form <> h.header"""

@@ -294,7 +294,6 @@ def file_record_counts(spark: SparkSession, source: str) -> DataFrame:
             F.count_if(names_park()).alias("park_records"),
             F.max("received_at").alias("received_at"),
         )
-        .orderBy("file_name")
     )
 
 
@@ -429,7 +428,7 @@ WHERE in1 <> in2 ORDER BY park"""
 FILE_RECORD_COUNTS_SQL = f"""
 SELECT file_name, count(*) AS records, count(DISTINCT line_no) AS lines,
        count(*) FILTER (WHERE {_PARK}) AS park_records, max(received_at) AS received_at
-FROM injections GROUP BY file_name ORDER BY file_name"""
+FROM injections GROUP BY file_name"""
 
 BOROUGH_SUMMARY_SQL = f"""
 SELECT b.borough_code, b.borough_name,

@@ -53,7 +53,7 @@ def latest_records(df: DataFrame) -> DataFrame:
 
 def latest_record_per_tree_year(spark: SparkSession, source: str) -> DataFrame:
     """Upsert view: the most recently received record of each tree in each campaign year."""
-    return latest_records(injections(spark, source).select(*INJECTION_COLUMNS)).orderBy("tree_id", "campaign_year")
+    return latest_records(injections(spark, source).select(*INJECTION_COLUMNS))
 
 
 def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def split_checked_records(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def validate_injection_records(spark: SparkSession, source: str) -> DataFrame:
     """Records breaking a basic value check, one row per record line with its reasons."""
     _, quarantine = split_checked_records(injections(spark, source))
-    return quarantine.select("file_name", "line_no", "tree_id", "reasons").orderBy(*RECORD_KEY)
+    return quarantine.select("file_name", "line_no", "tree_id", "reasons")
 
 
 def write_validated_records(spark: SparkSession, source: str, clean_path: str, quarantine_path: str) -> None:
@@ -144,7 +144,7 @@ def tree_treatment_history(spark: SparkSession, source: str) -> DataFrame:
         F.element_at("years", -1).alias("last_year"),
         F.size("years").alias("n_years"),
         F.coalesce(F.array_max(gaps), F.lit(0)).alias("max_gap"),
-    ).orderBy("tree_id")
+    )
 
 
 def retreatment_intervals(spark: SparkSession, source: str) -> DataFrame:
@@ -155,7 +155,6 @@ def retreatment_intervals(spark: SparkSession, source: str) -> DataFrame:
         .withColumn("previous_year", F.lag("campaign_year").over(w))
         .where(F.col("previous_year").isNotNull())
         .withColumn("gap_years", F.col("campaign_year") - F.col("previous_year"))
-        .orderBy("tree_id", "campaign_year")
     )
 
 
@@ -181,7 +180,6 @@ def late_arrivals(spark: SparkSession, source: str, days: int = 30) -> DataFrame
             "campaign_year",
             F.floor(lag / F.lit(day)).cast("long").alias("days_late"),
         )
-        .orderBy(*RECORD_KEY)
     )
 
 
@@ -308,8 +306,7 @@ DEDUP_INJECTIONS_SQL = f"SELECT DISTINCT {_COLS} FROM injections"
 LATEST_RECORD_PER_TREE_YEAR_SQL = f"""
 SELECT {_COLS} FROM {_UNIQUE}
 QUALIFY row_number() OVER (PARTITION BY tree_id, campaign_year
-                           ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1
-ORDER BY tree_id, campaign_year"""
+                           ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1"""
 
 VALIDATE_INJECTION_RECORDS_SQL = f"""
 SELECT file_name, line_no, tree_id, reasons FROM (
@@ -321,7 +318,7 @@ SELECT file_name, line_no, tree_id, reasons FROM (
               AND year(injected_on AT TIME ZONE 'UTC') <> campaign_year THEN 'date_outside_campaign' END,
     CASE WHEN x_coord IS NULL OR y_coord IS NULL THEN 'coords_missing' END], lambda x: x IS NOT NULL) AS reasons
   FROM {_UNIQUE})
-WHERE len(reasons) > 0 ORDER BY file_name, line_no"""
+WHERE len(reasons) > 0"""
 
 TREE_TREATMENT_HISTORY_SQL = """
 SELECT tree_id, list_sort(list(campaign_year)) AS years, min(campaign_year) AS first_year,
@@ -330,7 +327,7 @@ SELECT tree_id, list_sort(list(campaign_year)) AS years, min(campaign_year) AS f
 FROM (SELECT tree_id, campaign_year,
              campaign_year - lag(campaign_year) OVER (PARTITION BY tree_id ORDER BY campaign_year) AS gap
       FROM (SELECT DISTINCT tree_id, campaign_year FROM injections))
-GROUP BY tree_id ORDER BY tree_id"""
+GROUP BY tree_id"""
 
 RETREATMENT_INTERVALS_SQL = """
 SELECT * FROM (
@@ -338,14 +335,13 @@ SELECT * FROM (
          lag(campaign_year) OVER (PARTITION BY tree_id ORDER BY campaign_year) AS previous_year,
          campaign_year - lag(campaign_year) OVER (PARTITION BY tree_id ORDER BY campaign_year) AS gap_years
   FROM (SELECT DISTINCT tree_id, campaign_year FROM injections))
-WHERE previous_year IS NOT NULL ORDER BY tree_id, campaign_year"""
+WHERE previous_year IS NOT NULL"""
 
 LATE_ARRIVALS_SQL = f"""
 SELECT file_name, line_no, tree_id, campaign_year,
        CAST(floor((epoch_us(received_at) - epoch_us(injected_on)) / 86400000000.0) AS BIGINT) AS days_late
 FROM {_UNIQUE}
-WHERE injected_on IS NOT NULL AND epoch_us(received_at) - epoch_us(injected_on) > 30 * 86400000000
-ORDER BY file_name, line_no"""
+WHERE injected_on IS NOT NULL AND epoch_us(received_at) - epoch_us(injected_on) > 30 * 86400000000"""
 
 DELIVERY_LAG_BY_BOROUGH_SQL = f"""
 SELECT borough_code, campaign_year, count(*) AS n,

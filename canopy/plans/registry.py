@@ -132,7 +132,7 @@ def park_registry_enrich(spark: SparkSession, source: str, year: int = DEFAULT_Y
     )
     return records.join(reg, "park_name", "left").select(
         "file_name", "line_no", "tree_id", "park_name", "park_id", "park_borough"
-    ).orderBy("file_name", "line_no")
+    )
 
 
 def park_name_clusters(spark: SparkSession, source: str) -> DataFrame:
@@ -220,7 +220,7 @@ def infer_missing_park_names(
         F.col("_b.park").alias("suggested_park"),
         F.col("_b.support").alias("support"),
         (-F.col("_b.nearness")).alias("distance_m"),
-    ).orderBy("file_name", "line_no")
+    )
 
 
 # Statements of the same results in plain SQL over the tables as views (default
@@ -251,5 +251,4 @@ FROM (SELECT DISTINCT file_name, line_no, tree_id, park_name FROM injections
       WHERE campaign_year = 2016 AND {_PARK}) i
 LEFT JOIN (SELECT park_name, park_id, borough_code FROM parks
            QUALIFY row_number() OVER (PARTITION BY park_name ORDER BY park_id) = 1) r
-  ON i.park_name = r.park_name
-ORDER BY i.file_name, i.line_no"""
+  ON i.park_name = r.park_name"""

@@ -71,7 +71,8 @@ def test_job_equals_sql(spark, job, sql, scale):
     folder = data_dir(scale)
     got = _rows(job(spark, folder).collect())
     expected = _rows(duck(folder).execute(sql).fetchall())
-    if "ORDER BY" in sql.strip().splitlines()[-1].upper():
+    tail = sql.strip().splitlines()[-1].rsplit(")", 1)[-1]
+    if "ORDER BY" in tail.upper():
         assert got == expected
     else:
         assert sorted(map(repr, got)) == sorted(map(repr, expected))
