@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.keys import names_park, valid_dbh, week_start
+from canopy.operators.quantiles import lower_median
 from canopy.sources.tables import INJECTION_COLUMNS, injections
 
 DEFAULT_YEAR = 2016
@@ -183,26 +184,30 @@ def late_arrivals(spark: SparkSession, source: str, days: int = 30) -> DataFrame
     )
 
 
+# Bucket width, in seconds, for locating a median lag: one hour.
+LAG_BUCKET_SECONDS = 3600
+
+
 def delivery_lag_by_borough(spark: SparkSession, source: str) -> DataFrame:
     """Per borough and year: how many lags, the lower median and the maximum, in seconds.
 
-    The lower median is the value at position ceil(n/2), an exact discrete percentile.
+    The lower median (position ceil(n/2)) is exact and computed without collecting a
+    group's lags in one task: an hourly histogram locates the median's hour, then only
+    that hour's lags are ranked.
     """
     df = unique_records(
         injections(spark, source)
         .where(F.col("injected_on").isNotNull())
         .select("file_name", "line_no", "borough_code", "campaign_year", "injected_on", "received_at")
     )
-    lag = F.unix_seconds("received_at") - F.unix_seconds("injected_on")
+    keys = ["borough_code", "campaign_year"]
+    lags = df.select(*keys, (F.unix_seconds("received_at") - F.unix_seconds("injected_on")).alias("lag"))
+    median = lower_median(lags, keys, "lag", LAG_BUCKET_SECONDS, "median_s")
+    longest = lags.groupBy(*keys).agg(F.max("lag").alias("max_s"))
     return (
-        df.withColumn("lag", lag)
-        .groupBy("borough_code", "campaign_year")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").cast("long").alias("median_s"),
-            F.max("lag").alias("max_s"),
-        )
-        .orderBy("borough_code", "campaign_year")
+        median.join(longest, keys)
+        .select(*keys, "n", F.col("median_s").cast("long"), "max_s")
+        .orderBy(*keys)
     )
 
 
