@@ -3,7 +3,12 @@
 A record continues onto the next line while a double quote is open. With quotes that
 only delimit fields (doubled inside them), a line starts a record exactly when the
 lines before it in the file hold an even number of quotes, so record boundaries follow
-from a running sum of per-line quote counts.
+from running sums of per-line quote counts.
+
+Running sums over a whole file would put the file in one task. Instead each file is cut
+into segments of ``segment_lines`` consecutive lines: sums run inside a segment, and the
+carry from earlier segments comes from a running sum over per-segment totals (one row
+per segment). A file of any size is thus spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,23 +18,50 @@ from pyspark.sql import functions as F
 
 from canopy.functions.csvline import quote_count, strip_cr
 
+SEGMENT_LINES = 100_000
+
+
+def _before(total: str, w: Window):
+    """Sum of ``total`` over the rows before the current one in ``w`` (0 for the first)."""
+    return F.coalesce(F.sum(total).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-def assemble_records(lines: DataFrame, file_col: str = "file_name", no_col: str = "line_no", text_col: str = "line") -> DataFrame:
+
+def assemble_records(
+    lines: DataFrame,
+    file_col: str = "file_name",
+    no_col: str = "line_no",
+    text_col: str = "line",
+    segment_lines: int = SEGMENT_LINES,
+) -> DataFrame:
     """``(file_name, first_line_no, last_line_no, n_lines, text)``, one row per record.
 
-    Each line loses its final ``\\r``; the lines of a record are joined with ``\\n``. The
-    running sums are windows over one file, ordered by line number: a delivered file is
-    the unit of delivery and its size is bounded by the sender.
+    Each line loses its final ``\\r``; the lines of a record are joined with ``\\n``.
     """
-    w = Window.partitionBy(file_col).orderBy(no_col)
     clean = lines.select(
         F.col(file_col).alias("file_name"),
         F.col(no_col).alias("line_no"),
         strip_cr(text_col).alias("text"),
-    ).withColumn("_q", quote_count("text") % 2)
-    opened = F.coalesce(F.sum("_q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
-    starts = clean.withColumn("_start", (opened == 0).cast("int"))
-    numbered = starts.withColumn("_rec", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    ).select(
+        "*",
+        (quote_count("text") % 2).alias("_q"),
+        F.floor((F.col("line_no") - 1) / F.lit(segment_lines)).alias("_seg"),
+    )
+    in_seg = Window.partitionBy("file_name", "_seg").orderBy("line_no")
+    by_seg = Window.partitionBy("file_name").orderBy("_seg")
+
+    local = clean.withColumn("_qx", _before("_q", in_seg))
+    carry = local.groupBy("file_name", "_seg").agg(F.sum("_q").alias("_qs")).select(
+        "file_name", "_seg", _before("_qs", by_seg).alias("_carry")
+    )
+    starts = local.join(carry, ["file_name", "_seg"]).withColumn(
+        "_start", (((F.col("_carry") + F.col("_qx")) % 2) == 0).cast("long")
+    )
+    offsets = starts.groupBy("file_name", "_seg").agg(F.sum("_start").alias("_ss")).select(
+        "file_name", "_seg", _before("_ss", by_seg).alias("_off")
+    )
+    numbered = starts.join(offsets, ["file_name", "_seg"]).withColumn(
+        "_rec", F.col("_off") + F.sum("_start").over(in_seg.rowsBetween(Window.unboundedPreceding, 0))
+    )
     grouped = numbered.groupBy("file_name", "_rec").agg(
         F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"),
