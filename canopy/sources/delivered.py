@@ -5,15 +5,15 @@ Two readers:
 * ``read_delivered_csv`` uses Spark's CSV source, one read per encoding, with
   ``multiLine`` so quoted fields may hold line breaks (a file is then read by one task;
   delivered files are small, so parallelism comes from the number of files).
-* ``read_delivered_lines`` reads the files' bytes, decodes them and numbers the physical
-  lines, for jobs that must report where a record sits in its file.
+* ``read_delivered_lines`` reads the files as text blocks, decodes them and numbers the
+  physical lines, for jobs that must report where a record sits in its file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,26 +94,41 @@ def read_delivered_csv(
 def read_delivered_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
     """``(file_name, line_no, line)``: each file's decoded physical lines, numbered from 1.
 
-    Files are read whole as bytes (one row per file) and decoded with their encoding;
-    the text splits at ``\\n`` and a final ``\\r`` stays on its line, as in the file.
+    Files are read with the text source split at ``\n`` only, so a final ``\r`` stays on
+    its line and large files split into blocks read by many tasks. The text source keeps
+    a line's bytes as they are; cast back to binary they are decoded with the file's
+    encoding. Within a block, rows keep file order, so a line's number is its position in
+    its block plus the line count of the file's earlier blocks (a running sum over one row
+    per block).
     """
     parts = []
     for encoding, paths in sorted(_paths_by_encoding(files).items()):
-        raw = spark.read.format("binaryFile").load(paths)
-        text = raw.select(
-            F.element_at(F.split("path", "/"), -1).alias("file_name"),
-            F.decode("content", encoding).alias("_text"),
+        raw = spark.read.option("lineSep", "\n").text(paths)
+        parts.append(
+            raw.select(
+                F.col("_metadata.file_name").alias("file_name"),
+                F.col("_metadata.file_block_start").alias("_block"),
+                F.monotonically_increasing_id().alias("_id"),
+                F.decode(F.col("value").cast("binary"), encoding).alias("line"),
+            )
         )
-        parts.append(text)
     if not parts:
         return spark.createDataFrame([], "file_name string, line_no bigint, line string")
-    texts = parts[0]
+    lines = parts[0]
     for p in parts[1:]:
-        texts = texts.unionByName(p)
-    # A file ending in \n yields an empty last piece, which is not a line.
-    body = F.regexp_replace("_text", "\n$", "")
-    exploded = texts.select("file_name", F.posexplode(F.split(body, "\n")).alias("_pos", "line"))
-    return exploded.select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+        lines = lines.unionByName(p)
+    blocks = lines.groupBy("file_name", "_block").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    w = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select(
+        "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
+    )
+    return lines.join(blocks, ["file_name", "_block"]).select(
+        "file_name",
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
+        "line",
+    )
 
 
 def pinned_types(df: DataFrame, columns: Sequence[str], pinned: Sequence[str]) -> dict[str, str]:

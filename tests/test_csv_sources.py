@@ -98,3 +98,18 @@ def test_pinned_types_keep_leading_zeros(spark, scratch):
     assert types == {"id": "bigint", "k": "string", "z": "double"}
     out = delivered.apply_types(df, types)
     assert [(r["id"], r["k"], r["z"]) for r in out.orderBy("id").collect()] == [(7, "007", 1.5), (12, "x", -2.0)]
+
+
+def test_line_numbers_across_blocks(spark, scratch):
+    # Small split size: one file is read as several blocks by several tasks.
+    lines = ["h,k"] + [f"{i},{'É' if i % 3 else ''}\r" if i % 5 else "" for i in range(1, 3000)]
+    data = ("\n".join(lines) + "\n").encode("iso-8859-1")
+    files = _files(spark, scratch, {"big.csv": (data, "ISO-8859-1")})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = delivered.read_delivered_lines(spark, files)
+        assert df.rdd.getNumPartitions() > 1
+        got = sorted((r["line_no"], r["line"]) for r in df.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == list(enumerate(lines, start=1))
