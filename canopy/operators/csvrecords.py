@@ -47,20 +47,26 @@ def assemble_records(
         F.floor((F.col("line_no") - 1) / F.lit(segment_lines)).alias("_seg"),
     )
     in_seg = Window.partitionBy("file_name", "_seg").orderBy("line_no")
+    upto = in_seg.rowsBetween(Window.unboundedPreceding, 0)
     by_seg = Window.partitionBy("file_name").orderBy("_seg")
 
-    local = clean.withColumn("_qx", _before("_q", in_seg))
-    carry = local.groupBy("file_name", "_seg").agg(F.sum("_q").alias("_qs")).select(
-        "file_name", "_seg", _before("_qs", by_seg).alias("_carry")
+    # Inside a segment: quotes before each line, and the records started so far under
+    # both possible states carried in from earlier segments (quote closed or open).
+    local = (
+        clean.withColumn("_qx", _before("_q", in_seg))
+        .withColumn("_s0", F.sum(((F.col("_qx") % 2) == 0).cast("long")).over(upto))
+        .withColumn("_s1", F.row_number().over(in_seg) - F.col("_s0"))
     )
-    starts = local.join(carry, ["file_name", "_seg"]).withColumn(
-        "_start", (((F.col("_carry") + F.col("_qx")) % 2) == 0).cast("long")
+    # One row per segment: its quote parity and its starts under either carried state.
+    segs = local.groupBy("file_name", "_seg").agg(
+        F.sum("_q").alias("_qs"), F.max("_s0").alias("_n0"), F.max("_s1").alias("_n1")
     )
-    offsets = starts.groupBy("file_name", "_seg").agg(F.sum("_start").alias("_ss")).select(
-        "file_name", "_seg", _before("_ss", by_seg).alias("_off")
-    )
-    numbered = starts.join(offsets, ["file_name", "_seg"]).withColumn(
-        "_rec", F.col("_off") + F.sum("_start").over(in_seg.rowsBetween(Window.unboundedPreceding, 0))
+    segs = segs.withColumn("_carry", _before("_qs", by_seg) % 2)
+    segs = segs.withColumn(
+        "_started", F.when(F.col("_carry") == 0, F.col("_n0")).otherwise(F.col("_n1"))
+    ).select("file_name", "_seg", "_carry", _before("_started", by_seg).alias("_off"))
+    numbered = local.join(segs, ["file_name", "_seg"]).withColumn(
+        "_rec", F.col("_off") + F.when(F.col("_carry") == 0, F.col("_s0")).otherwise(F.col("_s1"))
     )
     grouped = numbered.groupBy("file_name", "_rec").agg(
         F.min("line_no").alias("first_line_no"),
