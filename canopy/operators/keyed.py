@@ -132,3 +132,42 @@ def common_keys(
     else:
         raise ValueError(f"unknown method {method!r}; use 'intersect' or 'join'")
     return both.orderBy(out)
+
+
+def top_k_per_group(
+    df: DataFrame,
+    group: list[str],
+    order: list,
+    k: int,
+    key: str,
+    buckets: int = 64,
+    rank_name: str = "rank",
+) -> DataFrame:
+    """The first k rows of each group under ``order`` (a total order), with rank 1..k.
+
+    Two stages keep every window task small: rows are first cut to k within each
+    (group, hash bucket of ``key``), then at most k x ``buckets`` survivors per group are
+    ranked. The result equals ranking the whole group at once, because a row in a
+    group's top k is in its bucket's top k.
+    """
+    bucket = F.abs(F.xxhash64(F.col(key))) % buckets
+    first = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    survivors = (
+        df.withColumn("_bucket", bucket)
+        .withColumn("_r", F.row_number().over(first))
+        .where(F.col("_r") <= k)
+        .drop("_r", "_bucket")
+    )
+    final = Window.partitionBy(*group).orderBy(*order)
+    return survivors.withColumn(rank_name, F.row_number().over(final)).where(F.col(rank_name) <= k)
+
+
+def dense_rank_per_group(df: DataFrame, group: list[str], value: str, rank_name: str = "rank") -> DataFrame:
+    """Add the dense rank of ``value`` (descending) within each group: 1 + the number of
+    distinct greater values. The window runs over each group's distinct values only, and
+    the ranks are joined back on (group, value)."""
+    values = df.select(*group, value).distinct()
+    ranks = values.withColumn(
+        rank_name, F.dense_rank().over(Window.partitionBy(*group).orderBy(F.desc(value))).cast("int")
+    )
+    return df.join(ranks, [*group, value])

@@ -110,20 +110,17 @@ def yearly_park_counts(spark: SparkSession, source: str) -> DataFrame:
 def top_parks_per_year(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """The k most recorded parks within each campaign year, rank 1..k, cutting ties.
 
-    The window runs over per-(year, park) counts, one row per park of a year, never over
-    the records themselves.
+    The ranking runs over per-(year, park) counts, never over the records, and in two
+    stages (within hash buckets of parks, then over the bucket winners), so no task ranks
+    all parks of a year.
     """
     counts = (
         _park_rows(injections(spark, source).select("campaign_year", "park_name"))
         .groupBy("campaign_year", "park")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    order = Window.partitionBy("campaign_year").orderBy(F.desc("count"), F.asc("park"))
-    return (
-        counts.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= k)
-        .orderBy("campaign_year", "rank")
-    )
+    top = keyed.top_k_per_group(counts, ["campaign_year"], [F.desc("count"), F.asc("park")], k, key="park")
+    return top.withColumn("rank", F.col("rank").cast("int")).orderBy("campaign_year", "rank")
 
 
 def park_share(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -239,11 +236,13 @@ def park_first_last_year(spark: SparkSession, source: str) -> DataFrame:
 
 def park_rank_by_year(spark: SparkSession, source: str) -> DataFrame:
     """Every park's dense rank by record count within each year (ties share a rank)."""
-    counts = yearly_park_counts(spark, source)
-    order = Window.partitionBy("campaign_year").orderBy(F.desc("count"))
-    return counts.withColumn("rank", F.dense_rank().over(order).cast("int")).orderBy(
-        "campaign_year", "rank", "park"
+    counts = (
+        _park_rows(injections(spark, source).select("campaign_year", "park_name"))
+        .groupBy("campaign_year", "park")
+        .agg(F.count(F.lit(1)).alias("count"))
     )
+    ranked = keyed.dense_rank_per_group(counts, ["campaign_year"], "count")
+    return ranked.select("campaign_year", "park", "count", "rank").orderBy("campaign_year", "rank", "park")
 
 
 def year_over_year_park_change(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:

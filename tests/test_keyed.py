@@ -125,3 +125,24 @@ def test_results_do_not_depend_on_partitioning(spark):
         df = _year(spark, 0, n)
         assert [tuple(r) for r in keyed.key_counts(df, "park_name").collect()] == base
         assert keyed.count_present(df.withColumn("park_name", F.col("park_name")), "park_name").first()[0] == 30
+
+
+def test_top_k_per_group_equals_full_ranking(spark):
+    rng = random.Random(5)
+    rows = [(g, f"p{i:03d}", rng.randint(1, 9)) for g in (1, 2, 3) for i in range(rng.randint(0, 150))]
+    df = spark.createDataFrame(rows, "g int, park string, count long")
+    got = {
+        (r["g"], r["rank"]): (r["park"], r["count"])
+        for r in keyed.top_k_per_group(df, ["g"], [F.desc("count"), F.asc("park")], 7, "park", buckets=5).collect()
+    }
+    expected = {}
+    for g in (1, 2, 3):
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:7]
+        expected.update({(g, i + 1): (p, c) for i, (_, p, c) in enumerate(ordered)})
+    assert got == expected
+
+
+def test_dense_rank_per_group(spark):
+    df = spark.createDataFrame([(1, "a", 5), (1, "b", 5), (1, "c", 3), (1, "d", 1), (2, "e", 2)], "g int, park string, count long")
+    got = {r["park"]: r["rank"] for r in keyed.dense_rank_per_group(df, ["g"], "count").collect()}
+    assert got == {"a": 1, "b": 1, "c": 2, "d": 3, "e": 1}
