@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.keys import names_park
 from canopy.operators import keyed
-from canopy.operators.report import report_lines
+from canopy.operators.report import report_lines, write_report
 from canopy.sources.tables import boroughs, injections
 
 DEFAULT_YEAR = 2016
@@ -166,9 +166,18 @@ def park_counts_with_markers(
     )
 
 
-def park_counts_report_lines(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """One year's per-park counts rendered as ordered ``park,count`` lines, numbered from 1."""
-    return report_lines(park_record_counts(spark, source, year), ["park", "count"], ["park"])
+def park_counts_report_lines(
+    spark: SparkSession, source: str, year: int = DEFAULT_YEAR, out: str | None = None
+) -> DataFrame:
+    """One year's per-park counts rendered as ordered ``park,count`` lines, numbered from 1.
+
+    With ``out``, the lines are also written there as UTF-8 text files whose lines, read in
+    file-name order, follow ``line_no`` (earlier output is replaced).
+    """
+    lines = report_lines(park_record_counts(spark, source, year), ["park", "count"], ["park"])
+    if out:
+        write_report(lines, out)
+    return lines
 
 
 def borough_park_counts(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins and coalesces small
 # shuffle partitions at runtime, and splits skewed join partitions; UTC keeps dates and
-# weeks independent of the machine's zone.
+# weeks independent of the machine's zone. Batch jobs serve no web page.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.enabled": "false",
 }
 
 
