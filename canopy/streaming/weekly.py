@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from canopy.streaming.common import read_table_or_empty, run_available, state_folder, table_stream, upsert
 
-WEEKLY_SCHEMA = "borough_code string, week_start timestamp, records bigint, late bigint"
+WEEKLY_SCHEMA = "borough_code string, week_start timestamp, records bigint, late bigint, last_received timestamp"
+CLOSED_SCHEMA = "borough_code string, week_start timestamp, records bigint, late bigint, closed_at timestamp"
 # Weeks run Monday 00:00 to Monday 00:00 UTC. Windows align to the epoch (a Thursday),
 # so a 4-day start offset makes them start on Mondays.
 WEEK = "7 days"
@@ -26,25 +27,42 @@ def weekly_counts(records: DataFrame, close_days: int = 30) -> DataFrame:
     closes = F.col("w.end") + F.expr(f"INTERVAL {close_days} DAYS")
     on_time = F.col("received_at") < closes
     return rows.groupBy("borough_code", F.col("w.start").alias("week_start")).agg(
-        F.count_if(on_time).alias("records"), F.count_if(~on_time).alias("late")
+        F.count_if(on_time).alias("records"),
+        F.count_if(~on_time).alias("late"),
+        F.max("received_at").alias("last_received"),
     )
 
 
 def run_weekly_counts(spark: SparkSession, records: DataFrame, folder: str, close_days: int = 30) -> DataFrame:
-    """Keep ``<folder>/weekly`` up to date; return the weeks with at least one counted row.
+    """Keep ``<folder>/weekly`` up to date and announce closed weeks in ``<folder>/closed``.
 
     The aggregation state holds one row per borough and week; update mode merges the
-    changed weeks into the table. A row's lateness depends only on its own timestamps,
-    so the table does not depend on arrival order or restarts.
+    changed weeks into ``weekly``. A row's lateness depends only on its own timestamps, so
+    that table does not depend on arrival order or restarts. Once the latest arrival seen
+    passes a week's end plus ``close_days``, the week is appended to ``closed`` exactly
+    once, with its counts at that moment. Returns the weeks with at least one counted row.
     """
     table = os.path.join(folder, "weekly")
+    closed = os.path.join(folder, "closed")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table, batch, ["borough_code", "week_start"], WEEKLY_SCHEMA)
+        s = batch.sparkSession
+        upsert(s, table, batch, ["borough_code", "week_start"], WEEKLY_SCHEMA)
+        weeks = read_table_or_empty(s, table, WEEKLY_SCHEMA)
+        # The latest arrival seen so far: one row, broadcast to the week rows.
+        seen = F.broadcast(weeks.agg(F.max("last_received").alias("_seen")))
+        closes = F.col("week_start") + F.expr(f"INTERVAL {7 + close_days} DAYS")
+        done = weeks.join(seen, closes <= F.col("_seen")).select(
+            "borough_code", "week_start", "records", "late", closes.alias("closed_at")
+        )
+        announced = read_table_or_empty(s, closed, CLOSED_SCHEMA).select("borough_code", "week_start")
+        new = done.join(announced, ["borough_code", "week_start"], "left_anti").checkpoint()
+        new.write.mode("append").parquet(closed)
 
     writer = weekly_counts(records, close_days).writeStream.outputMode("update").foreachBatch(merge)
     run_available(writer, os.path.join(folder, "checkpoint"))
-    return read_table_or_empty(spark, table, WEEKLY_SCHEMA).where(F.col("records") > 0)
+    weeks = read_table_or_empty(spark, table, WEEKLY_SCHEMA)
+    return weeks.where(F.col("records") > 0).select("borough_code", "week_start", "records", "late")
 
 
 def stream_weekly_borough_counts(spark: SparkSession, source: str, state: str | None = None) -> DataFrame:

@@ -80,3 +80,15 @@ def test_weekly_counts_match_batch(spark, scratch):
         .collect()
     )
     assert got == {(r["borough_code"], r["w"]): (r["r"], r["l"]) for r in exact}
+
+
+def test_closed_weeks_are_announced_once(spark, scratch):
+    state = os.path.join(scratch, "state")
+    src = _split_source(spark, scratch)
+    stream = table_stream(spark, src, "injections", max_files_per_trigger=1)
+    weekly.run_weekly_counts(spark, stream, state)
+    closed = spark.read.parquet(os.path.join(state, "closed"))
+    keys = [(r["borough_code"], r["week_start"]) for r in closed.collect()]
+    assert keys and len(keys) == len(set(keys))
+    latest = injections(spark, data_dir("sf0.01")).agg(F.max("received_at")).first()[0]
+    assert all(r["closed_at"] <= latest for r in closed.collect())
