@@ -6,7 +6,6 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from canopy.session import checkpoint_dir
 
