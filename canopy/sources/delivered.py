@@ -64,7 +64,7 @@ def read_delivered_csv(
     empty fields are NULL; a final ``\\r`` ends the line. ``PERMISSIVE`` pads short
     records with NULLs and cuts long ones; ``DROPMALFORMED`` drops records whose field
     count differs from the header's; ``FAILFAST`` fails on the first such record. Column
-    pruning is turned off for the read so the latter two modes judge every record by all
+    pruning is turned off for the read so the latter two modes check every record by all
     of its fields, whichever columns a later query uses.
     """
     mode = mode.upper()

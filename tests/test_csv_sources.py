@@ -48,7 +48,7 @@ def test_permissive_keeps_repeated_header_and_pads(spark, dirty):
     assert df.where(F.col("id") == "3").first()["k"] is None
 
 
-def test_drop_malformed_judges_all_fields_whatever_is_selected(spark, dirty):
+def test_drop_malformed_checks_all_fields_whatever_is_selected(spark, dirty):
     df = _read(spark, dirty, "DROPMALFORMED")
     assert df.count() == 6
     assert df.select("k").count() == 6

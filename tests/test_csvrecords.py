@@ -9,7 +9,7 @@ import pytest
 from canopy.operators.csvrecords import assemble_records
 
 
-def _reference(rows):
+def _python_scan(rows):
     out, by_file = [], {}
     for f, n, l in rows:
         by_file.setdefault(f, []).append((n, l))
@@ -29,7 +29,7 @@ def _reference(rows):
 
 
 @pytest.mark.parametrize("segment", [1, 2, 3, 7, 1000])
-def test_assemble_matches_reference(spark, segment):
+def test_assemble_matches_python_scan(spark, segment):
     rng = random.Random(segment)
     pieces = ['a,b', 'x,"open', 'close",y', '"q""q",z', '', 'p\r', '"multi', 'still', 'end"']
     rows = []
@@ -38,4 +38,4 @@ def test_assemble_matches_reference(spark, segment):
             rows.append((f, n, rng.choice(pieces)))
     df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     got = sorted(tuple(r) for r in assemble_records(df, segment_lines=segment).collect())
-    assert got == _reference(rows)
+    assert got == _python_scan(rows)

@@ -1,4 +1,4 @@
-"""Delivered-line jobs against a line-by-line Python reference built on the csv module."""
+"""Delivered-line jobs against a line-by-line Python scan built on the csv module."""
 
 from __future__ import annotations
 
@@ -62,7 +62,7 @@ def _data_lines(by_file):
                 yield f, n, l
 
 
-def test_parse_and_quarantine_match_reference(spark, lines):
+def test_parse_and_quarantine_match_python_scan(spark, lines):
     folder = data_dir("sf0.01")
     expected, bad = {}, {}
     for f, n, l in _data_lines(lines):
@@ -81,7 +81,7 @@ def test_parse_and_quarantine_match_reference(spark, lines):
     assert q == bad
 
 
-def test_multiline_records_match_reference(spark, lines):
+def test_multiline_records_match_python_scan(spark, lines):
     folder = data_dir("sf0.01")
     expected = {}
     for f, ls in lines.items():
@@ -111,7 +111,7 @@ def test_file_profile_adds_up(spark, lines):
         assert r["records"] == r["lines"] - r["blank"] - r["headers"] - r["malformed"]
 
 
-def test_redelivery_changes_match_reference(spark):
+def test_redelivery_changes_match_python_scan(spark):
     folder = data_dir("sf0.1")
     con = duck(folder)
     by_file = defaultdict(list)
