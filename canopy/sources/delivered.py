@@ -59,7 +59,9 @@ def read_delivered_csv(
 ) -> DataFrame:
     """Read delivered files into ``file_name`` plus the header's columns, as strings.
 
-    Line 1 of each file is its header; later lines are records, repeated headers
+    Line 1 of each file is its header and is checked against the schema's names (a
+    leading byte-order mark is ignored), so a file with its columns in another order
+    fails instead of being read by position; later lines are records, repeated headers
     included; blank lines are skipped; fields may be quoted with ``""`` for a quote;
     empty fields are NULL; a final ``\\r`` ends the line. ``PERMISSIVE`` pads short
     records with NULLs and cuts long ones; ``DROPMALFORMED`` drops records whose field
@@ -75,6 +77,7 @@ def read_delivered_csv(
         reader = (
             spark.read.schema(schema)
             .option("header", True)
+            .option("enforceSchema", False)
             .option("multiLine", multi_line)
             .option("escape", '"')
             .option("encoding", encoding)

@@ -113,3 +113,13 @@ def test_line_numbers_across_blocks(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == list(enumerate(lines, start=1))
+
+
+def test_files_with_other_column_orders_fail(spark, scratch):
+    files = _files(
+        spark,
+        scratch,
+        {"a.csv": (b"id,k,z\n1,a,x\n", "UTF-8"), "b.csv": (b"k,id,z\nb,2,y\n", "UTF-8")},
+    )
+    with pytest.raises(Exception):
+        _read(spark, files).collect()
