@@ -110,6 +110,7 @@ def read_delivered_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
         parts.append(
             raw.select(
                 F.col("_metadata.file_name").alias("file_name"),
+                F.col("_metadata.file_path").alias("_path"),
                 F.col("_metadata.file_block_start").alias("_block"),
                 F.monotonically_increasing_id().alias("_id"),
                 F.decode(F.col("value").cast("binary"), encoding).alias("line"),
@@ -120,14 +121,14 @@ def read_delivered_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
     lines = parts[0]
     for p in parts[1:]:
         lines = lines.unionByName(p)
-    blocks = lines.groupBy("file_name", "_block").agg(
+    blocks = lines.groupBy("_path", "_block").agg(
         F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
-    w = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(
-        "file_name", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
+        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
     )
-    return lines.join(blocks, ["file_name", "_block"]).select(
+    return lines.join(blocks, ["_path", "_block"]).select(
         "file_name",
         (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long").alias("line_no"),
         "line",

@@ -123,3 +123,13 @@ def test_files_with_other_column_orders_fail(spark, scratch):
     )
     with pytest.raises(Exception):
         _read(spark, files).collect()
+
+
+def test_same_file_name_in_two_folders_is_numbered_apart(spark, scratch):
+    a, b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
+    os.makedirs(a)
+    os.makedirs(b)
+    fa = _files(spark, a, {"x.csv": (b"h\n1\n2\n", "UTF-8")})
+    fb = _files(spark, b, {"x.csv": (b"h\n3\n", "UTF-8")})
+    got = sorted(tuple(r) for r in delivered.read_delivered_lines(spark, fa.unionByName(fb)).collect())
+    assert got == [("x.csv", 1, "h"), ("x.csv", 1, "h"), ("x.csv", 2, "1"), ("x.csv", 2, "3"), ("x.csv", 3, "2")]
