@@ -1,7 +1,8 @@
 """Record-level jobs over the loaded treatment records: copies, upserts, checks, timing.
 
-Exact copies of a record share ``file_name`` and ``line_no``; jobs that say "copies count
-once" deduplicate on that pair, which shuffles on a nearly unique key and so never skews.
+Exact copies of a record share ``file_name`` and ``line_no`` and are equal in every column;
+jobs that say "copies count once" take the distinct rows of their projection (which keeps
+that pair), a hash aggregation on a nearly unique key that never skews.
 """
 
 from __future__ import annotations
