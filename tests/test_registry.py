@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime
 import os
 import re
@@ -39,8 +41,9 @@ def _spellings(folder):
     )
 
 
-def test_park_name_variants_brute_force(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_park_name_variants_brute_force(spark, scale):
+    folder = data_dir(scale)
     groups = defaultdict(list)
     for name, n in _spellings(folder).items():
         groups[_fold(name)].append((name, n))
@@ -49,8 +52,9 @@ def test_park_name_variants_brute_force(spark):
     assert got == expected
 
 
-def test_folded_park_counts_brute_force(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_folded_park_counts_brute_force(spark, scale):
+    folder = data_dir(scale)
     con = duck(folder)
     per = defaultdict(lambda: [0, 0])
     for name, n in con.execute(
@@ -77,8 +81,9 @@ def _edit1(a, b):
     return any(t[:i] + t[i + 1 :] == s for i in range(len(t)))
 
 
-def test_park_name_clusters_brute_force(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_park_name_clusters_brute_force(spark, scale):
+    folder = data_dir(scale)
     nodes = sorted({_fold(n) for n in _spellings(folder)} - {""})
     parent = {n: n for n in nodes}
 

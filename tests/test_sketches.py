@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import math
 
 from canopy.plans import park_counts, sketches
@@ -9,15 +11,17 @@ from canopy.sources.tables import injections
 from tests.conftest import data_dir, duck
 
 
-def test_distinct_parks_per_year_within_5_percent(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_parks_per_year_within_5_percent(spark, scale):
+    folder = data_dir(scale)
     exact = {r["campaign_year"]: r["parks"] for r in park_counts.year_summary(spark, folder).collect()}
     for r in sketches.approx_distinct_parks_per_year(spark, folder).collect():
         assert abs(r["parks_est"] - exact[r["campaign_year"]]) <= 0.05 * exact[r["campaign_year"]]
 
 
-def test_distinct_trees_per_borough_within_5_percent(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_trees_per_borough_within_5_percent(spark, scale):
+    folder = data_dir(scale)
     exact = dict(
         duck(folder).execute("SELECT borough_code, count(DISTINCT tree_id) FROM injections GROUP BY 1").fetchall()
     )
@@ -25,8 +29,9 @@ def test_distinct_trees_per_borough_within_5_percent(spark):
         assert abs(r["trees_est"] - exact[r["borough_code"]]) <= 0.05 * exact[r["borough_code"]]
 
 
-def test_dbh_percentiles_rank_within_one_percent(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_dbh_percentiles_rank_within_one_percent(spark, scale):
+    folder = data_dir(scale)
     con = duck(folder)
     for r in sketches.approx_dbh_percentiles(spark, folder).collect():
         values = [
@@ -47,8 +52,9 @@ def test_dbh_percentiles_rank_within_one_percent(spark):
         assert r["p10"] <= r["p50"] <= r["p90"]
 
 
-def test_heavy_hitters(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_heavy_hitters(spark, scale):
+    folder = data_dir(scale)
     counts = {r["park"]: r["count"] for r in park_counts.yearly_park_counts(spark, folder).groupBy("park").sum("count").withColumnRenamed("sum(count)", "count").collect()}
     n = sum(counts.values())
     got = {r["park"]: r["count_est"] for r in sketches.approx_top_parks(spark, folder).collect()}
