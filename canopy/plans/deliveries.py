@@ -166,12 +166,15 @@ def redelivery_changes(spark: SparkSession, source: str) -> DataFrame:
     Records are the well-formed parsed lines; a tree listed twice in one file is taken at
     its last line. Fields 1-9 are compared with NULLs equal.
     """
-    good, _ = split_delivery_lines(spark, source)
+    pairs = deliveries(spark, source).where(F.col("replaces").isNotNull()).select("file_name", "replaces")
+    involved = pairs.select("file_name").unionByName(pairs.select(F.col("replaces").alias("file_name"))).distinct()
+    # Only redelivered files and the files they replace are parsed.
+    lines = delivery_lines(spark, source).join(involved, "file_name", "left_semi")
+    good = parse_lines(data_lines(lines)).where(~F.col("malformed")).select("file_name", "line_no", *HEADER_FIELDS)
     rest = list(HEADER_FIELDS[1:])
     last = good.groupBy("file_name", "tree_id").agg(
         F.max(F.struct("line_no", *rest)).alias("_r")
     )
-    pairs = deliveries(spark, source).where(F.col("replaces").isNotNull()).select("file_name", "replaces")
     new = pairs.join(last, "file_name").select(
         F.col("file_name").alias("n_file"), F.col("replaces").alias("n_repl"),
         F.col("tree_id").alias("n_tree"), F.col("_r").alias("_new"),

@@ -127,3 +127,33 @@ def test_infer_missing_park_names_on_constructed_rows(spark, scratch):
     spark.createDataFrame(rows, schema).write.parquet(os.path.join(scratch, "injections.parquet"))
     got = {r["tree_id"]: (r["suggested_park"], r["support"]) for r in registry.infer_missing_park_names(spark, scratch).collect()}
     assert got == {20: ("OAK, PARC", 5), 21: ("ELM, PARC", 3)}
+
+
+def test_infer_missing_park_names_held_out_accuracy(spark, scratch):
+    """Hide the park name of one park-site record in ten and check the suggestions."""
+    from pyspark.sql import functions as F
+
+    from canopy.functions.keys import folded_name as fold_col
+    from canopy.sources.tables import injections
+
+    rows = injections(spark, data_dir("sf0.01"))
+    held = (
+        (F.col("site_type") == "park")
+        & F.col("park_name").isNotNull()
+        & (F.col("park_name") != "")
+        & (F.xxhash64("file_name", "line_no") % 10 == 0)
+    )
+    truth = rows.where(held).select("file_name", "line_no", fold_col("park_name").alias("truth")).distinct()
+    rows.withColumn("park_name", F.when(held, F.lit(None)).otherwise(F.col("park_name"))).write.parquet(
+        os.path.join(scratch, "injections.parquet")
+    )
+    got = registry.infer_missing_park_names(spark, scratch).select(
+        "file_name", "line_no", fold_col("suggested_park").alias("guess")
+    )
+    scored = truth.join(got, ["file_name", "line_no"], "left")
+    n = scored.count()
+    answered = scored.where(F.col("guess").isNotNull()).count()
+    right = scored.where(F.col("guess") == F.col("truth")).count()
+    assert n > 100
+    assert answered / n > 0.8
+    assert right / answered > 0.8
