@@ -73,6 +73,7 @@ def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame) -> Da
     try:
         current = spark.read.parquet(table_path).select(*INJECTION_COLUMNS)
         years = updates.select("campaign_year").distinct()
+        # One row per campaign year of the updates: bounded by the years, safe to broadcast.
         touched = current.join(F.broadcast(years), "campaign_year", "left_semi")
         merged = latest_records(touched.unionByName(updates)).checkpoint()
     except Exception as exc:  # the table does not exist yet
