@@ -190,32 +190,23 @@ def borough_park_counts(spark: SparkSession, source: str, year: int = DEFAULT_YE
     )
 
 
-def _years_present(spark: SparkSession, source: str) -> DataFrame:
-    """One row: how many distinct campaign years the records hold.
+def _years_present(spark: SparkSession, source: str):
+    """Scalar subquery: how many distinct campaign years the records hold.
 
-    A park's years are collected as a set: at most one entry per campaign year, so the
-    per-park state stays small and the aggregation needs one shuffle.
+    Years are collected as a set, at most one entry per campaign year, so the state stays
+    small and the aggregation needs one shuffle.
     """
-    return injections(spark, source).agg(F.size(F.collect_set("campaign_year")).alias("_all_years"))
+    return injections(spark, source).agg(F.size(F.collect_set("campaign_year"))).scalar()
 
 
 def common_parks_all_years(spark: SparkSession, source: str) -> DataFrame:
-    """Park names named in every campaign year present in the records.
-
-    Per-park year counts are matched to the total year count by an equi-join with a
-    one-row table, which is broadcast; no cross product.
-    """
+    """Park names named in every campaign year present in the records."""
     per_park = (
         _park_rows(injections(spark, source).select("campaign_year", "park_name"))
         .groupBy("park")
         .agg(F.size(F.collect_set("campaign_year")).alias("_years"))
     )
-    total = F.broadcast(_years_present(spark, source))
-    return (
-        per_park.join(total, per_park["_years"] == total["_all_years"])
-        .select("park")
-        .orderBy("park")
-    )
+    return per_park.where(F.col("_years") == _years_present(spark, source)).select("park").orderBy("park")
 
 
 def park_first_last_year(spark: SparkSession, source: str) -> DataFrame:
@@ -229,18 +220,8 @@ def park_first_last_year(spark: SparkSession, source: str) -> DataFrame:
             F.size(F.collect_set("campaign_year")).alias("n_years"),
         )
     )
-    total = F.broadcast(_years_present(spark, source))
-    return (
-        per_park.join(total, per_park["n_years"] == total["_all_years"], "left")
-        .select(
-            "park",
-            "first_year",
-            "last_year",
-            "n_years",
-            F.col("_all_years").isNotNull().alias("every_year"),
-        )
-        .orderBy("park")
-    )
+    every = F.coalesce(F.col("n_years") == _years_present(spark, source), F.lit(False))
+    return per_park.select("park", "first_year", "last_year", "n_years", every.alias("every_year")).orderBy("park")
 
 
 def park_rank_by_year(spark: SparkSession, source: str) -> DataFrame:

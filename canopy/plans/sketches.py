@@ -67,14 +67,10 @@ def approx_top_parks(spark: SparkSession, source: str, support: float = 0.01, sl
     one row per park it holds and the shuffle moves only those, so the summary per task
     is bounded by the number of distinct names, not by the rows, and a park holding a
     third of the rows costs one row per partition. The counts are exact, which is within
-    any stated error. The threshold is joined from a one-row total, broadcast.
+    any stated error. The total is a scalar subquery, computed once and used in the filter.
     """
     rows = injections(spark, source).where(names_park()).select("park_name")
     counts = rows.groupBy(F.col("park_name").alias("park")).agg(F.count(F.lit(1)).alias("count_est"))
-    total = F.broadcast(counts.agg(F.sum("count_est").alias("_n")))
+    total = counts.agg(F.sum("count_est")).scalar()
     cut = support * (1 - slack / 2)
-    return (
-        counts.join(total, counts["count_est"] >= total["_n"] * F.lit(cut))
-        .select("park", "count_est")
-        .orderBy(F.desc("count_est"), "park")
-    )
+    return counts.where(F.col("count_est") >= total * F.lit(cut)).orderBy(F.desc("count_est"), "park")

@@ -49,10 +49,10 @@ def run_weekly_counts(spark: SparkSession, records: DataFrame, folder: str, clos
         s = batch.sparkSession
         upsert(s, table, batch, ["borough_code", "week_start"], WEEKLY_SCHEMA)
         weeks = read_table_or_empty(s, table, WEEKLY_SCHEMA)
-        # The latest arrival seen so far: one row, broadcast to the week rows.
-        seen = F.broadcast(weeks.agg(F.max("last_received").alias("_seen")))
+        # The latest arrival seen so far, as a scalar subquery.
+        seen = weeks.agg(F.max("last_received")).scalar()
         closes = F.col("week_start") + F.expr(f"INTERVAL {7 + close_days} DAYS")
-        done = weeks.join(seen, closes <= F.col("_seen")).select(
+        done = weeks.where(closes <= seen).select(
             "borough_code", "week_start", "records", "late", closes.alias("closed_at")
         )
         announced = read_table_or_empty(s, closed, CLOSED_SCHEMA).select("borough_code", "week_start")
