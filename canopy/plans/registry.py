@@ -78,6 +78,45 @@ def folded_park_counts(spark: SparkSession, source: str, year: int = DEFAULT_YEA
     ).orderBy("folded")
 
 
+def folded_top_parks(spark: SparkSession, source: str, year: int = DEFAULT_YEAR, k: int = 10) -> DataFrame:
+    """The k most recorded parks of a year after merging spelling variants.
+
+    Counts per exact spelling are folded and summed per folded form, then cut at k by
+    count descending and folded form ascending, with rank 1..k. Folding runs on the
+    distinct spellings only.
+    """
+    spellings = _spelling_counts(
+        injections(spark, source).where(F.col("campaign_year") == year).select("park_name")
+    )
+    per_folded = (
+        spellings.withColumn("folded", folded_name("spelling"))
+        .where(F.col("folded") != "")
+        .groupBy("folded")
+        .agg(F.sum("records").alias("records"), F.count(F.lit(1)).alias("spellings"))
+    )
+    top = per_folded.orderBy(F.desc("records"), F.asc("folded")).limit(k)
+    order = Window.orderBy(F.desc("records"), F.asc("folded"))
+    return top.withColumn("rank", F.row_number().over(order)).orderBy("rank")
+
+
+def unmatched_folded_park_names(spark: SparkSession, source: str) -> DataFrame:
+    """Park names (all years) whose folded form matches no registered park's folded form.
+
+    These are the names that spelling clean-up alone cannot link to the registry: typos,
+    unregistered parks, or markers such as ``'NA'``. One row per exact name with its
+    folded form, records and distinct years.
+    """
+    per_name = (
+        injections(spark, source)
+        .where(names_park())
+        .groupBy(F.col("park_name").alias("park"))
+        .agg(F.count(F.lit(1)).alias("records"), F.size(F.collect_set("campaign_year")).cast("long").alias("years"))
+        .withColumn("folded", folded_name("park"))
+    )
+    registered = parks(spark, source).select(folded_name("park_name").alias("folded")).distinct()
+    return per_name.join(registered, "folded", "left_anti").select("park", "folded", "records", "years").orderBy("park")
+
+
 def registered_parks_without_treatment(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Registered parks active in the year whose exact name no record of that year uses."""
     year_end = F.to_timestamp(F.lit(f"{year + 1}-01-01 00:00:00"))

@@ -157,3 +157,31 @@ def test_infer_missing_park_names_held_out_accuracy(spark, scratch):
     assert n > 100
     assert answered / n > 0.8
     assert right / answered > 0.8
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_folded_top_parks_brute_force(spark, scale):
+    folder = data_dir(scale)
+    per = defaultdict(lambda: [0, 0])
+    for name, n in duck(folder).execute(
+        "SELECT park_name, count(*) FROM injections WHERE campaign_year = 2016 AND park_name <> '' GROUP BY 1"
+    ).fetchall():
+        f = _fold(name)
+        if f:
+            per[f][0] += n
+            per[f][1] += 1
+    ranked = sorted(per.items(), key=lambda kv: (-kv[1][0], kv[0]))[:10]
+    expected = [(f, r, s, i + 1) for i, (f, (r, s)) in enumerate(ranked)]
+    assert [tuple(r) for r in registry.folded_top_parks(spark, folder).collect()] == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_unmatched_folded_park_names_brute_force(spark, scale):
+    folder = data_dir(scale)
+    con = duck(folder)
+    registered = {_fold(n) for (n,) in con.execute("SELECT park_name FROM parks").fetchall()}
+    rows = con.execute(
+        "SELECT park_name, count(*), count(DISTINCT campaign_year) FROM injections WHERE park_name <> '' GROUP BY 1"
+    ).fetchall()
+    expected = sorted((n, _fold(n), c, y) for n, c, y in rows if _fold(n) not in registered)
+    assert [tuple(r) for r in registry.unmatched_folded_park_names(spark, folder).collect()] == expected
