@@ -167,3 +167,45 @@ def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     return df.select(
         *[F.col(c).cast(types[c]).alias(c) if c in types and types[c] != "string" else F.col(c) for c in df.columns]
     )
+
+
+def read_delivered_records(spark: SparkSession, files: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
+    """The rows ``read_delivered_csv`` gives, read as numbered lines so files split.
+
+    Each file's line 1 must be the header (else the job fails). Lines are rebuilt into
+    records over file segments (quoted fields may hold line breaks), the header record is
+    skipped, blank lines are skipped,
+    and later records are parsed into the header's ten fields: padded with NULLs or cut in
+    ``PERMISSIVE`` mode, dropped when they have another field count (or an unclosed
+    quote) in ``DROPMALFORMED`` mode, and failing the job in ``FAILFAST`` mode. Unlike the
+    CSV source with ``multiLine``, a large file is read by many tasks.
+    """
+    from canopy.functions import csvline as C
+    from canopy.operators.csvrecords import assemble_records
+
+    mode = mode.upper()
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}")
+    lines = read_delivered_lines(spark, files)
+    # Each file's line 1 must name the header's fields in order (a byte-order mark aside).
+    expected = ",".join(HEADER_FIELDS)
+    lines = lines.where(
+        F.when(
+            (F.col("line_no") == 1) & (C.header_form("line") != F.lit(expected)),
+            F.raise_error(F.concat(F.lit("unexpected header in "), F.col("file_name"))),
+        ).isNull()
+    )
+    recs = assemble_records(lines).where((F.col("first_line_no") > 1) & (F.col("text") != ""))
+    unclosed = C.is_unclosed("text")
+    values = F.when(~unclosed, C.fields("text"))
+    parsed = recs.select("file_name", values.alias("_f"))
+    malformed = F.col("_f").isNull() | (F.size("_f") != len(HEADER_FIELDS))
+    if mode == "DROPMALFORMED":
+        parsed = parsed.where(~malformed)
+    elif mode == "FAILFAST":
+        parsed = parsed.where(
+            F.when(malformed, F.raise_error(F.lit("malformed CSV record: field count differs from the header"))).isNull()
+        )
+    return parsed.select(
+        "file_name", *[C.field_at(F.col("_f"), i).alias(c) for i, c in enumerate(HEADER_FIELDS)]
+    )

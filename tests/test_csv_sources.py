@@ -133,3 +133,15 @@ def test_same_file_name_in_two_folders_is_numbered_apart(spark, scratch):
     fb = _files(spark, b, {"x.csv": (b"h\n3\n", "UTF-8")})
     got = sorted(tuple(r) for r in delivered.read_delivered_lines(spark, fa.unionByName(fb)).collect())
     assert got == [("x.csv", 1, "h"), ("x.csv", 1, "h"), ("x.csv", 2, "1"), ("x.csv", 2, "3"), ("x.csv", 3, "2")]
+
+
+def test_line_record_reader_checks_the_header(spark, scratch):
+    from canopy.plans.deliveries import HEADER_FIELDS
+
+    good = ",".join(HEADER_FIELDS) + "\n" + ",".join(str(i) for i in range(10)) + "\n"
+    bad = ",".join(reversed(HEADER_FIELDS)) + "\n" + ",".join(str(i) for i in range(10)) + "\n"
+    ok = _files(spark, scratch, {"g.csv": (("﻿" + good).encode(), "UTF-8")})
+    assert delivered.read_delivered_records(spark, ok).count() == 1
+    wrong = _files(spark, scratch, {"w.csv": (bad.encode(), "UTF-8")})
+    with pytest.raises(Exception):
+        delivered.read_delivered_records(spark, wrong).count()
