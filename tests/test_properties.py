@@ -47,3 +47,46 @@ def test_year_filter_and_projection_reach_the_scan(spark):
 def test_common_parks_shuffles_once_before_the_sort(spark):
     plan = _plan(park_counts.common_parks(spark, data_dir("sf0.01")))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def _all_table_jobs():
+    import inspect
+
+    from canopy.plans import deliveries, records, registry, sketches
+
+    skip = {"write_validated_records", "write_quarantine", "merge_latest", "split_checked_records", "split_delivery_lines"}
+    jobs = []
+    for module in (park_counts, records, sketches, registry, deliveries):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_") or name in skip:
+                continue
+            if list(inspect.signature(fn).parameters)[:2] == ["spark", "source"]:
+                jobs.append((name, fn))
+    return jobs
+
+
+FOLDING = {"park_name_variants", "folded_park_counts", "park_name_clusters", "folded_top_parks", "unmatched_folded_park_names", "registry_by_folded"}
+
+
+def test_no_pair_joins_and_python_only_for_folding(spark):
+    folder = data_dir("sf0.01")
+    for name, fn in _all_table_jobs():
+        plan = _plan(fn(spark, folder))
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+        if name not in FOLDING:
+            assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan, name
+
+
+def test_record_dedup_is_hash_aggregated(spark):
+    from canopy.plans import records
+
+    for fn in (records.dedup_injections, records.validate_injection_records, records.late_arrivals):
+        plan = _plan(fn(spark, data_dir("sf0.01")))
+        assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_lag_median_holds_no_percentile_buffer(spark):
+    from canopy.plans import records
+
+    plan = _plan(records.delivery_lag_by_borough(spark, data_dir("sf0.01"))).lower()
+    assert "percentile" not in plan
