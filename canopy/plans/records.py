@@ -149,6 +149,25 @@ def tree_treatment_history(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def tree_dose_history(spark: SparkSession, source: str) -> DataFrame:
+    """Per tree: years treated, total product injected and mean dose per cm of diameter.
+
+    Each (tree, year) contributes its most recently received record, so a correction file
+    replaces the first record instead of adding a second dose. The mean ml per cm is over
+    records with a valid diameter and a known dose.
+    """
+    latest = latest_records(
+        injections(spark, source).select(*INJECTION_COLUMNS)
+    ).select("tree_id", "campaign_year", "dose_ml", "dbh_cm")
+    ratio = F.when(valid_dbh() & F.col("dose_ml").isNotNull(), F.col("dose_ml") / F.col("dbh_cm"))
+    return latest.groupBy("tree_id").agg(
+        F.count(F.lit(1)).alias("n_years"),
+        F.max("campaign_year").alias("last_year"),
+        F.sum("dose_ml").alias("total_dose_ml"),
+        F.avg(ratio).alias("mean_ml_per_cm"),
+    )
+
+
 def retreatment_intervals(spark: SparkSession, source: str) -> DataFrame:
     """For each tree and treated year after its first: the previous year and the gap."""
     w = Window.partitionBy("tree_id").orderBy("campaign_year")
@@ -390,3 +409,11 @@ SELECT borough_code, species, trees, trees / sum(trees) OVER (PARTITION BY borou
 FROM (SELECT borough_code, species, count(DISTINCT tree_id) AS trees
       FROM injections WHERE campaign_year = 2016 GROUP BY borough_code, species)
 ORDER BY borough_code, species NULLS FIRST"""
+
+TREE_DOSE_HISTORY_SQL = f"""
+SELECT tree_id, count(*) AS n_years, max(campaign_year) AS last_year, sum(dose_ml) AS total_dose_ml,
+       avg(CASE WHEN dbh_cm > 0 AND dbh_cm <= 300 AND dose_ml IS NOT NULL THEN dose_ml / dbh_cm END) AS mean_ml_per_cm
+FROM (SELECT * FROM {_UNIQUE}
+      QUALIFY row_number() OVER (PARTITION BY tree_id, campaign_year
+                                 ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1)
+GROUP BY tree_id"""

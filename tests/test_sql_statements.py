@@ -35,6 +35,7 @@ CASES = [
     (records.validate_injection_records, records.VALIDATE_INJECTION_RECORDS_SQL),
     (records.tree_treatment_history, records.TREE_TREATMENT_HISTORY_SQL),
     (records.retreatment_intervals, records.RETREATMENT_INTERVALS_SQL),
+    (records.tree_dose_history, records.TREE_DOSE_HISTORY_SQL),
     (records.late_arrivals, records.LATE_ARRIVALS_SQL),
     (records.delivery_lag_by_borough, records.DELIVERY_LAG_BY_BOROUGH_SQL),
     (records.weekly_injection_counts, records.WEEKLY_INJECTION_COUNTS_SQL),
