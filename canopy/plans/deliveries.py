@@ -207,6 +207,45 @@ def redelivery_changes(spark: SparkSession, source: str) -> DataFrame:
     return both.select("file_name", "replaces", "tree_id", change.alias("change"))
 
 
+def contractor_quality(spark: SparkSession, source: str, late_days: int = 30) -> DataFrame:
+    """Per sender and campaign year: files, redeliveries, late files and malformed lines.
+
+    A file is late when it arrived more than ``late_days`` days after the latest injection
+    date among its well-formed records. Malformed lines are the quarantined data lines.
+    Shares are over the sender's files (late, redelivered) and data lines (malformed).
+    """
+    from canopy.plans.ingest import parse_records, typed_records
+
+    lines = delivery_lines(spark, source)
+    parsed = _reason(parse_lines(data_lines(lines)))
+    per_file_lines = parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_lines"), F.count_if(F.col("malformed")).alias("malformed_lines")
+    )
+    last_injection = typed_records(parse_records(lines)).groupBy("file_name").agg(
+        F.max("injected_on").alias("_last")
+    )
+    files = (
+        deliveries(spark, source)
+        .select("file_name", "sender", "campaign_year", "received_at", "replaces")
+        .join(per_file_lines, "file_name", "left")
+        .join(last_injection, "file_name", "left")
+    )
+    late = F.col("received_at") > F.to_timestamp(F.date_add("_last", late_days + 1))
+    per_sender = files.groupBy("sender", "campaign_year").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("replaces").isNotNull()).alias("redeliveries"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("late_files"),
+        F.coalesce(F.sum("data_lines"), F.lit(0)).alias("data_lines"),
+        F.coalesce(F.sum("malformed_lines"), F.lit(0)).alias("malformed_lines"),
+    )
+    return per_sender.select(
+        "*",
+        (F.col("late_files") / F.col("files")).alias("late_share"),
+        (F.col("redeliveries") / F.col("files")).alias("redelivery_share"),
+        F.when(F.col("data_lines") > 0, F.col("malformed_lines") / F.col("data_lines")).alias("malformed_share"),
+    ).orderBy("sender", "campaign_year")
+
+
 # Statements of the same results in plain SQL over the tables as views. Tests run them on
 # DuckDB and compare with the DataFrame jobs.
 CURRENT_DELIVERY_FILES_SQL = """

@@ -6,6 +6,7 @@ import csv
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from canopy.plans import deliveries
 from tests.conftest import data_dir, duck
@@ -134,3 +135,37 @@ def test_redelivery_changes_match_python_scan(spark):
             expected[(new, old, tree)] = change
     got = {(r[0], r[1], r[2]): r[3] for r in deliveries.redelivery_changes(spark, folder).collect()}
     assert got == expected and len(got) > 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_contractor_quality_adds_up(spark, scale):
+    import datetime
+
+    from canopy.plans.ingest import parse_records, typed_records
+    from canopy.sources.tables import delivery_lines
+
+    folder = data_dir(scale)
+    con = duck(folder)
+    got = {(r["sender"], r["campaign_year"]): r for r in deliveries.contractor_quality(spark, folder).collect()}
+    expected_files = {
+        (s, y): (n, red)
+        for s, y, n, red in con.execute(
+            "SELECT sender, campaign_year, count(*), count(replaces) FROM deliveries GROUP BY 1, 2"
+        ).fetchall()
+    }
+    assert {k: (r["files"], r["redeliveries"]) for k, r in got.items()} == expected_files
+    bad = defaultdict(int)
+    sender = dict(con.execute("SELECT file_name, sender || '|' || campaign_year FROM deliveries").fetchall())
+    for r in deliveries.quarantine_malformed_lines(spark, folder).collect():
+        bad[sender[r["file_name"]]] += 1
+    assert {f"{s}|{y}": r["malformed_lines"] for (s, y), r in got.items() if r["malformed_lines"]} == dict(bad)
+    last = {
+        r["file_name"]: r["m"]
+        for r in typed_records(parse_records(delivery_lines(spark, folder))).groupBy("file_name").agg(F.max("injected_on").alias("m")).collect()
+    }
+    late = defaultdict(int)
+    for f, s, y, t in con.execute("SELECT file_name, sender, campaign_year, received_at FROM deliveries").fetchall():
+        t = t.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        if last.get(f) and t > datetime.datetime.combine(last[f], datetime.time()) + datetime.timedelta(days=31):
+            late[(s, y)] += 1
+    assert {k: r["late_files"] for k, r in got.items() if r["late_files"]} == dict(late)
