@@ -1,12 +1,18 @@
 """Read contractors' delivered CSV files, each decoded with the encoding its manifest names.
 
-Two readers:
+Readers:
 
 * ``read_delivered_csv`` uses Spark's CSV source, one read per encoding, with
   ``multiLine`` so quoted fields may hold line breaks (a file is then read by one task;
   delivered files are small, so parallelism comes from the number of files).
 * ``read_delivered_lines`` reads the files as text blocks, decodes them and numbers the
   physical lines, for jobs that must report where a record sits in its file.
+* ``read_delivered_records`` gives the CSV source's rows from those numbered lines, so a
+  very large file is split over many tasks.
+
+The files to read come as a DataFrame of ``path, encoding, file_name`` built from the
+manifest; its paths are collected to plan the reads, as Spark lists input files on the
+driver for any file source.
 """
 
 from __future__ import annotations
