@@ -59,31 +59,49 @@ def latest_record_per_tree_year(spark: SparkSession, source: str) -> DataFrame:
     return latest_records(injections(spark, source).select(*INJECTION_COLUMNS))
 
 
-def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame) -> DataFrame:
+# Hash buckets of tree ids inside each campaign year of the current-records table.
+TREE_BUCKETS = 64
+
+
+def _tree_bucket(buckets: int):
+    return F.pmod(F.xxhash64("tree_id"), F.lit(buckets)).cast("int")
+
+
+def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame, buckets: int = TREE_BUCKETS) -> DataFrame:
     """Merge ``updates`` into the current-records table at ``table_path``, keyed by tree and year.
 
-    Only the campaign years present in ``updates`` are rewritten (dynamic partition
-    overwrite). The merged rows are checkpointed to the session's checkpoint folder before
-    they overwrite the partitions they were read from, which cuts the lineage to the old
-    files. Returns the table as read back.
+    The table is partitioned by ``campaign_year`` and a hash bucket of ``tree_id``; a merge
+    rewrites only the (year, bucket) partitions its updates fall in (dynamic partition
+    overwrite), each of which keeps at least its update rows. The merged rows are
+    checkpointed to the session's checkpoint folder before they overwrite the partitions
+    they were read from, which cuts the lineage to the old files. Returns the table as read
+    back, without the bucket column.
     """
     checkpoint_dir(spark)
-    updates = updates.select(*INJECTION_COLUMNS)
+    parts = ["campaign_year", "tree_bucket"]
+    updates = updates.select(*INJECTION_COLUMNS).withColumn("tree_bucket", _tree_bucket(buckets))
     try:
-        current = spark.read.parquet(table_path).select(*INJECTION_COLUMNS)
-        years = updates.select("campaign_year").distinct()
-        # One row per campaign year of the updates: bounded by the years, safe to broadcast.
-        touched = current.join(F.broadcast(years), "campaign_year", "left_semi")
-        merged = latest_records(touched.unionByName(updates)).checkpoint()
+        current = spark.read.parquet(table_path).select(*INJECTION_COLUMNS, "tree_bucket")
     except Exception as exc:  # the table does not exist yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        merged = latest_records(updates)
+        current = None
+    if current is None:
+        merged = latest_records(updates.drop("tree_bucket")).withColumn("tree_bucket", _tree_bucket(buckets))
+    else:
+        touched = updates.select(*parts).distinct()
+        # One row per (year, bucket) the updates touch: at most years x buckets rows.
+        kept = current.join(F.broadcast(touched), parts, "left_semi").drop("tree_bucket")
+        merged = (
+            latest_records(kept.unionByName(updates.drop("tree_bucket")))
+            .withColumn("tree_bucket", _tree_bucket(buckets))
+            .checkpoint()
+        )
     (
-        merged.repartition("campaign_year", "tree_id")
+        merged.repartition(*parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("campaign_year")
+        .partitionBy(*parts)
         .parquet(table_path)
     )
     return spark.read.parquet(table_path).select(*INJECTION_COLUMNS)

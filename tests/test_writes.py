@@ -56,3 +56,21 @@ def test_merge_latest_upserts_by_tree_and_year(spark, scratch):
     # Merging the same updates again changes nothing.
     again = records.merge_latest(spark, table, late)
     assert again.count() == expected.count()
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    import glob
+
+    folder = data_dir("sf0.01")
+    table = os.path.join(scratch, "current")
+    rows = injections(spark, folder)
+    records.merge_latest(spark, table, rows.where(F.col("campaign_year") != 2016), buckets=8)
+    before = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(table, "*", "*", "*.parquet"))}
+    one_tree = rows.where(F.col("campaign_year") == 2015).limit(1)
+    bucket_of = records._tree_bucket(8)
+    year, bucket = one_tree.select("campaign_year", bucket_of).first()
+    records.merge_latest(spark, table, one_tree, buckets=8)
+    after = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(table, "*", "*", "*.parquet"))}
+    changed = {os.path.relpath(os.path.dirname(p), table) for p in set(after) ^ set(before)}
+    changed |= {os.path.relpath(os.path.dirname(p), table) for p in after if p in before and after[p] != before[p]}
+    assert changed == {f"campaign_year={year}/tree_bucket={bucket}"}
