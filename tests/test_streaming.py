@@ -92,3 +92,21 @@ def test_closed_weeks_are_announced_once(spark, scratch):
     assert keys and len(keys) == len(set(keys))
     latest = injections(spark, data_dir("sf0.01")).agg(F.max("received_at")).first()[0]
     assert all(r["closed_at"] <= latest for r in closed.collect())
+
+
+def test_first_seen_exact_when_files_arrive_in_reverse_order(spark, scratch):
+    full = _split_source(spark, scratch)
+    files = sorted(glob.glob(os.path.join(full, "injections.parquet", "part-*.parquet")))
+    live = os.path.join(scratch, "rev", "injections.parquet")
+    os.makedirs(live)
+    # Latest records first: each file's modification time runs against its content's order.
+    for i, f in enumerate(reversed(files)):
+        dest = shutil.copy(f, live)
+        os.utime(dest, (1_600_000_000 + i, 1_600_000_000 + i))
+    stream = table_stream(spark, os.path.dirname(live), "injections", max_files_per_trigger=1)
+    out = parks.run_first_seen_parks(spark, stream, os.path.join(scratch, "state"))
+    got = {r["park"]: (r["first_received_at"], r["first_year"]) for r in out.collect()}
+    assert len(got) == out.count()
+    df = injections(spark, data_dir("sf0.01")).where(names_park())
+    best = df.groupBy("park_name").agg(F.min(F.struct("received_at", "campaign_year")).alias("m")).collect()
+    assert got == {r[0]: (r["m"]["received_at"], r["m"]["campaign_year"]) for r in best}
