@@ -50,9 +50,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="output path; omit to print rows")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
+    parser.add_argument(
+        "--checkpoint-dir", help="shared folder for checkpoints and stream state, when the cluster names none"
+    )
     args = parser.parse_args(argv)
     kwargs = dict(p.split("=", 1) for p in args.param)
     spark = build_session(master=args.master)
+    if args.checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = available[args.job](spark, args.source, **{k: _value(v) for k, v in kwargs.items()})
     if args.out:
         result.write.mode("overwrite").format(args.format).option("header", True).save(args.out)
