@@ -37,22 +37,21 @@ def valid_dbh(col: str = "dbh_cm") -> Column:
     return c.isNotNull() & (c > 0) & (c <= 300)
 
 
-def week_start(col: str | Column) -> Column:
-    """Monday 00:00 (session time zone, UTC) of the week holding the timestamp."""
+def utc_date(col: str | Column) -> Column:
+    """Calendar date (UTC) of a timestamp, whatever the session time zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.date_trunc("week", c)
+    return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86_400)).cast("int"))
 
 
-_SPACES = re.compile(r"\s+")
+def week_start(col: str | Column) -> Column:
+    """Monday (UTC date) of the week holding the timestamp."""
+    day = utc_date(col)
+    return F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7))
 
 
-def fold_text(name: str | None) -> str | None:
-    """Folded spelling: compatibility decomposition, marks dropped, case folded, spaces squeezed."""
-    if name is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", name)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return _SPACES.sub(" ", stripped.casefold()).strip()
+def utc_year(col: str | Column) -> Column:
+    """Calendar year (UTC) of a timestamp."""
+    return F.year(utc_date(col))
 
 
 def _make_fold_udf():

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canopy.functions.keys import names_park, valid_dbh, week_start
+from canopy.functions.keys import names_park, utc_date, utc_year, valid_dbh, week_start
 from canopy.operators.quantiles import lower_median
 from canopy.session import checkpoint_dir
 from canopy.sources.tables import INJECTION_COLUMNS, injections
@@ -118,7 +118,7 @@ def with_check_reasons(df: DataFrame) -> DataFrame:
         F.when(dbh.isNull(), F.lit("dbh_missing")),
         F.when(dbh.isNotNull() & ~valid_dbh(), F.lit("dbh_out_of_range")),
         F.when(when.isNull(), F.lit("date_missing")),
-        F.when(when.isNotNull() & (F.year(when) != F.col("campaign_year")), F.lit("date_outside_campaign")),
+        F.when(when.isNotNull() & (utc_year(when) != F.col("campaign_year")), F.lit("date_outside_campaign")),
         F.when(F.col("x_coord").isNull() | F.col("y_coord").isNull(), F.lit("coords_missing")),
     ]
     return df.withColumn("reasons", F.array_compact(F.array(*flags)))
@@ -257,7 +257,7 @@ def weekly_injection_counts(spark: SparkSession, source: str, year: int = DEFAUL
         .select("file_name", "line_no", "borough_code", "injected_on")
     )
     return (
-        df.groupBy("borough_code", F.to_date(week_start("injected_on")).alias("week_start"))
+        df.groupBy("borough_code", week_start("injected_on").alias("week_start"))
         .agg(F.count(F.lit(1)).alias("records"))
         .orderBy("borough_code", "week_start")
     )
@@ -274,7 +274,7 @@ def campaign_progress_cumulative(spark: SparkSession, source: str, year: int = D
         .where((F.col("campaign_year") == year) & F.col("injected_on").isNotNull())
         .select("file_name", "line_no", "borough_code", "injected_on")
     )
-    daily = df.groupBy("borough_code", F.to_date("injected_on").alias("day")).agg(
+    daily = df.groupBy("borough_code", utc_date("injected_on").alias("day")).agg(
         F.count(F.lit(1)).alias("records")
     )
     w = Window.partitionBy("borough_code").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)

@@ -8,6 +8,8 @@ registry joins run on per-name aggregates, so the record table is scanned once.
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,7 +121,8 @@ def unmatched_folded_park_names(spark: SparkSession, source: str) -> DataFrame:
 
 def registered_parks_without_treatment(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Registered parks active in the year whose exact name no record of that year uses."""
-    year_end = F.to_timestamp(F.lit(f"{year + 1}-01-01 00:00:00"))
+    # 1 January of the next year, 00:00 UTC, as an instant.
+    year_end = F.timestamp_seconds(F.lit(calendar.timegm((year + 1, 1, 1, 0, 0, 0))))
     active = parks(spark, source).where(F.col("retired_on").isNull() | (F.col("retired_on") >= year_end))
     used = (
         injections(spark, source)

@@ -77,3 +77,23 @@ def test_job_equals_sql(spark, job, sql, scale):
         assert got == expected
     else:
         assert sorted(map(repr, got)) == sorted(map(repr, expected))
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (records.weekly_injection_counts, records.WEEKLY_INJECTION_COUNTS_SQL),
+        (records.campaign_progress_cumulative, records.CAMPAIGN_PROGRESS_CUMULATIVE_SQL),
+        (records.validate_injection_records, records.VALIDATE_INJECTION_RECORDS_SQL),
+        (registry.registered_parks_without_treatment, registry.REGISTERED_PARKS_WITHOUT_TREATMENT_SQL),
+    ],
+    ids=lambda v: getattr(v, "__name__", "sql"),
+)
+def test_dates_are_utc_whatever_the_session_zone(spark, job, sql):
+    folder = data_dir("sf0.01")
+    spark.conf.set("spark.sql.session.timeZone", "America/Toronto")
+    try:
+        got = sorted(map(repr, _rows(job(spark, folder).collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == sorted(map(repr, _rows(duck(folder).execute(sql).fetchall())))
