@@ -54,8 +54,8 @@ def utc_year(col: str | Column) -> Column:
     return F.year(utc_date(col))
 
 
-def _make_fold_udf():
-    """Build the folding UDF as a closure, so workers receive it by value."""
+def _make_folder():
+    """The folding function, built as a closure so Spark ships it to workers by value."""
     spaces = re.compile(r"\s+")
 
     def fold(name):
@@ -63,6 +63,20 @@ def _make_fold_udf():
         stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
         return spaces.sub(" ", stripped.casefold()).strip()
 
+    return fold
+
+
+_fold = _make_folder()
+
+
+def fold_text(name: str | None) -> str | None:
+    """Folded spelling: compatibility decomposition, marks dropped, case folded, spaces squeezed."""
+    return None if name is None else _fold(name)
+
+
+def _make_fold_udf():
+    fold = _fold
+
     def fold_batch(names: pd.Series) -> pd.Series:
         return names.map(fold, na_action="ignore")
 
