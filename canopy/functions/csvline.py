@@ -18,8 +18,10 @@ _PLAIN = '[^,"][^,]*'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN}|)"
 # A line whose every quote-opened field closes.
 CLOSED_LINE = f"(?s)^{_FIELD}(?:,{_FIELD})*$"
-# Raw fields of a closed line, in order.
-RAW_FIELD = f'(?s)(?:^|,)({_QUOTED}|[^,]*)'
+# Raw fields of a closed line, in order, matched on the line with a comma put in front:
+# every match then starts with its comma, so none is empty (an empty first match would
+# make the search skip the comma that follows it).
+RAW_FIELD = f'(?s),({_QUOTED}|[^,]*)'
 # The parts of a quoted raw field: inside the quotes, and text after the close.
 QUOTED_PARTS = '(?s)^"((?:[^"]|"")*+)"(.*)$'
 
@@ -52,7 +54,7 @@ def is_unclosed(text: str | Column) -> Column:
 def raw_fields(text: str | Column) -> Column:
     """Array of the raw (still quoted) fields of a closed line."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(c, F.lit(RAW_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(RAW_FIELD), 1)
 
 
 def unquote(raw: Column) -> Column:

@@ -6,6 +6,8 @@ import csv
 import io
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from canopy.functions import csvline as C
@@ -23,6 +25,9 @@ CASES = [
     ("x\r", False, ["x"]),
     ('"",a', False, [None, "a"]),
     (" , ", False, [" ", " "]),
+    (",a", False, [None, "a"]),
+    (",", False, [None, None]),
+    (',"x",', False, [None, "x", None]),
 ]
 
 
@@ -55,3 +60,18 @@ def test_quote_count(spark):
     df = spark.createDataFrame([('a"b""c',)], "line string")
     assert df.select(C.quote_count("line")).first()[0] == 3
     assert df.select(F.length("line")).first()[0] == 6
+
+
+FIELD_TEXT = st.text(alphabet=list('ab ,"É\'x1'), max_size=6)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.lists(FIELD_TEXT, min_size=1, max_size=5), min_size=1, max_size=8))
+def test_parser_agrees_with_python_csv_on_random_rows(spark, rows):
+    buf = io.StringIO()
+    csv.writer(buf, lineterminator="\n").writerows(rows)
+    lines = buf.getvalue().split("\n")[:-1]
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, line string")
+    got = [r[0] for r in df.orderBy("i").select(C.fields("line")).collect()]
+    expected = [[v if v != "" else None for v in next(csv.reader([l]))] for l in lines]
+    assert got == expected
