@@ -75,3 +75,44 @@ def test_parser_agrees_with_python_csv_on_random_rows(spark, rows):
     got = [r[0] for r in df.orderBy("i").select(C.fields("line")).collect()]
     expected = [[v if v != "" else None for v in next(csv.reader([l]))] for l in lines]
     assert got == expected
+
+
+def _python_fields(text):
+    """(unclosed, fields): split at commas outside a field's opening quote; a quoted field
+    reads "" as one quote and keeps text after its closing quote."""
+    fields, i, n = [], 0, len(text)
+    while True:
+        if i < n and text[i] == '"':
+            value, j = "", i + 1
+            while True:
+                k = text.find('"', j)
+                if k < 0:
+                    return True, None
+                value += text[j:k]
+                if k + 1 < n and text[k + 1] == '"':
+                    value += '"'
+                    j = k + 2
+                    continue
+                break
+            end = text.find(",", k + 1)
+            end = n if end < 0 else end
+            value += text[k + 1 : end]
+        else:
+            end = text.find(",", i)
+            end = n if end < 0 else end
+            value = text[i:end]
+        fields.append(value or None)
+        if end >= n:
+            return False, fields
+        i = end + 1
+
+
+@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(st.text(alphabet=list('a,"\n '), max_size=10), min_size=1, max_size=10))
+def test_unclosed_and_fields_match_a_python_scan(spark, lines):
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, line string")
+    got = [
+        (r["u"], r["f"] if not r["u"] else None)
+        for r in df.orderBy("i").select(C.is_unclosed("line").alias("u"), C.fields("line").alias("f")).collect()
+    ]
+    assert got == [_python_fields(l) for l in lines]
