@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from canopy.operators import keyed
@@ -145,3 +147,29 @@ def test_line_record_reader_checks_the_header(spark, scratch):
     wrong = _files(spark, scratch, {"w.csv": (bad.encode(), "UTF-8")})
     with pytest.raises(Exception):
         delivered.read_delivered_records(spark, wrong).count()
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=st.lists(
+        st.lists(st.text(alphabet=list('ab ,"\nÉ'), max_size=5), min_size=8, max_size=12), min_size=1, max_size=12
+    ),
+    crlf=st.booleans(),
+)
+def test_line_reader_equals_csv_source_on_random_files(spark, rows, crlf):
+    import csv
+    import io
+    import tempfile
+
+    from canopy.plans.deliveries import HEADER_FIELDS
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    buf = io.StringIO()
+    writer = csv.writer(buf, lineterminator="\r\n" if crlf else "\n")
+    writer.writerow(HEADER_FIELDS)
+    writer.writerows(rows)
+    files = _files(spark, folder, {"r.csv": (buf.getvalue().encode("utf-8"), "UTF-8")})
+    for mode in ("PERMISSIVE", "DROPMALFORMED"):
+        by_csv = sorted(map(tuple, delivered.read_delivered_csv(spark, files, mode=mode).collect()), key=repr)
+        by_lines = sorted(map(tuple, delivered.read_delivered_records(spark, files, mode=mode).collect()), key=repr)
+        assert by_csv == by_lines
