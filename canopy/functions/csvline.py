@@ -31,7 +31,8 @@ BOM = "﻿"
 def strip_cr(line: str | Column) -> Column:
     """The line without one final carriage return."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    # \z is the absolute end: "$" would also match before a final \r and drop two.
+    return F.regexp_replace(c, "\r\\z", "")
 
 
 def header_form(line: str | Column) -> Column:

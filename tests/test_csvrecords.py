@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from canopy.operators.csvrecords import assemble_records
 
@@ -39,3 +41,15 @@ def test_assemble_matches_python_scan(spark, segment):
     df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     got = sorted(tuple(r) for r in assemble_records(df, segment_lines=segment).collect())
     assert got == _python_scan(rows)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    files=st.lists(st.lists(st.text(alphabet=list('a,"\r'), max_size=6), min_size=1, max_size=25), min_size=1, max_size=3),
+    segment=st.integers(1, 9),
+)
+def test_assemble_matches_python_scan_on_random_files(spark, files, segment):
+    rows = [(f"f{i}", n + 1, line) for i, lines in enumerate(files) for n, line in enumerate(lines)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    got = sorted(tuple(r) for r in assemble_records(df, segment_lines=segment).collect())
+    assert got == _python_scan(rows)
