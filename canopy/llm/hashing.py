@@ -111,10 +111,14 @@ class Words:
         for start, end in zip(self.offsets[:-1], self.offsets[1:]):
             if end - start >= size:
                 yield np.unique(grams[start: end - size + 1])
-            elif end > start:
-                value = int(end - start)
-                for h in self.hashes[start:end]:
-                    value = (value * _P + int(h)) & _MASK
-                yield mix(np.array([value], np.uint64))
             else:
-                yield np.zeros(0, np.uint64)
+                yield self.whole(start, end)
+
+    def whole(self, start: int, end: int) -> np.ndarray:
+        """One hash for the words ``start`` to ``end``; none if there are no words."""
+        if end <= start:
+            return np.zeros(0, np.uint64)
+        value = int(end - start)
+        for h in self.hashes[start:end]:
+            value = (value * _P + int(h)) & _MASK
+        return mix(np.array([value], np.uint64))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import mixing, packing, tokenfiles
+from canopy.llm import classifier, fingerprints, mixing, packing, tokenfiles
 from canopy.llm.shared import shared_folder
 from canopy.llm.tokens import tokenizer_path
 from canopy.sources.tables import read_table
@@ -26,11 +26,28 @@ def token_files(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Fingerprint every document, and measure how alike it stays to itself when its last
+    quarter changes and how alike it is to the next document."""
+    return fingerprints.compare_with_edits(read_table(spark, source, "documents"))
+
+
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     """Pack all documents into sequences of 4096 ids; one row per piece of a document."""
     return packing.pack_documents(read_table(spark, source, "documents"), tokenizer_path(), end=2, length=4096)
 
 
+def quality_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for quality with a network trained on labelled documents outside
+    fold 0; a document is predicted good from 0.3 on."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    network = classifier.fit(docs, read_table(spark, source, "labels"))
+    return classifier.score_documents(docs, network).select(
+        "doc_id", (classifier.fold("doc_id") == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """How often each document is taken when sources are mixed 5 : 2 : 1 in turn by words."""
     docs = read_table(spark, source, "documents").select("doc_id", "source", "text")

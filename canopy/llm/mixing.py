@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from canopy.llm.shared import written
+
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -54,7 +56,7 @@ def mix_sources(
     size: Column,
     weights: Sequence[float] = (5, 2, 1),
     max_repeats: float = 3.0,
-    seed: int = 17,
+    seeds: int = 16,
     key: str = "doc_id",
     source: str = "source",
 ) -> DataFrame:
@@ -63,25 +65,40 @@ def mix_sources(
 
     A source's repetition rate is its target over its size. Each document is taken
     floor(rate) times, plus once more with the fraction's probability, drawn from a seeded
-    hash of its key, so reruns agree and no executor loss changes the draw. Documents with
-    equal keys share a draw. Null sources form a source of their own; a source without
+    hash of its key, so reruns agree and no executor loss changes the draw. Of ``seeds``
+    seeds, each source uses the one that brings its total nearest to the target: a few long
+    documents can turn a single draw far off. Documents with equal keys share a draw. Null sources form a source of their own; a source without
     words has rate 0. Other columns of ``docs`` keep their names and values; columns that
     already have one of the four names are replaced.
     """
     docs = docs.drop("mix_size", "mix_source_size", "mix_target", "mix_copies")
-    targets = source_targets(
-        docs.select(F.col(source), size.alias("size")), weights, max_repeats, source
-    ).select(
-        F.col("source").alias("_mix_source"), F.col("source_size").alias("mix_source_size"),
-        F.col("target").alias("mix_target"),
+    # Written tables have a known size, so Spark broadcasts them only while they are small.
+    targets = written(
+        source_targets(docs.select(F.col(source), size.alias("size")), weights, max_repeats, source).select(
+            F.col("source").alias("_mix_source"), F.col("source_size").alias("mix_source_size"),
+            F.col("target").alias("mix_target"),
+        ),
+        "mix-targets",
     )
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     rate = F.coalesce(F.try_divide(F.col("mix_target"), F.col("mix_source_size")), F.lit(0.0))
+
+    def copies(seed: Column) -> Column:
+        draw = F.pmod(F.xxhash64(seed, F.col(key)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+        return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
+
     sized = docs.withColumn("mix_size", size)
+    rated = sized.join(targets, sized[source].eqNullSafe(F.col("_mix_source")))
+    taken = [F.sum(F.col("mix_size") * copies(F.lit(s))) for s in range(seeds)]
+    best = rated.groupBy(F.col("_mix_source").alias("_seed_source")).agg(
+        F.array_min(F.array(*[
+            F.struct(F.abs(total - F.first("mix_target")).alias("off"), F.lit(s).alias("seed"))
+            for s, total in enumerate(taken)
+        ]))["seed"].alias("_mix_seed")
+    )
     return (
-        sized.join(targets, sized[source].eqNullSafe(F.col("_mix_source")))
-        .withColumn("mix_copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long"))
-        .drop("_mix_source")
+        rated.join(written(best, "mix-seeds"), F.col("_mix_source").eqNullSafe(F.col("_seed_source")))
+        .withColumn("mix_copies", copies(F.col("_mix_seed")))
+        .drop("_mix_source", "_seed_source", "_mix_seed")
     )
 
 
