@@ -9,12 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import classifier, fingerprints, mixing, packing, tokenfiles
+from canopy.llm import classifier, fingerprints, jaccard, mixing, packing, tokenfiles
 from canopy.llm.shared import shared_folder
 from canopy.llm.tokens import tokenizer_path
 from canopy.sources.tables import read_table
 
 
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Group all documents linked by a Jaccard similarity of 0.75 or more over five-word
+    shingles; copies and near copies share a ``component_id``."""
+    return jaccard.similar_documents(read_table(spark, source, "documents"))
+
+
 def token_files(spark: SparkSession, source: str) -> DataFrame:
     """Encode all documents to seekable token files and report on what they hold: each
     document's place, number of ids and checksum, read back from the files."""

@@ -34,15 +34,24 @@ def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def sorted_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+def continues(table: pa.Table) -> bool:
+    """Whether the first run of a table from :func:`sorted_runs` began in the one before."""
+    return b"continues" in (table.schema.metadata or {})
+
+
+def sorted_runs(
+    batches: Iterator[pa.RecordBatch], keys: list[str], longest: int | None = None
+) -> Iterator[pa.Table]:
     """Cut a partition sorted by ``keys`` into tables that hold whole runs of equal keys.
 
-    A table holds many runs; only a run that crosses batches is carried over.
+    A table holds many runs; only a run that crosses batches is carried over. With ``longest``,
+    a run of more rows comes in several tables, each beginning with the last row of the one
+    before, and those after the first are marked (see :func:`continues`).
     """
     import numpy as np
 
     held: list[pa.RecordBatch] = []
-    last = None
+    last, mark = None, None
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -53,14 +62,17 @@ def sorted_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
             change |= c[1:] != c[:-1]
         cuts = np.flatnonzero(change)
         if held and first != last:
-            yield pa.Table.from_batches(held)
-            held = []
+            yield pa.Table.from_batches(held).replace_schema_metadata(mark)
+            held, mark = [], None
         if len(cuts):
             cut = int(cuts[-1]) + 1
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = [batch.slice(cut)]
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)]).replace_schema_metadata(mark)
+            held, mark = [batch.slice(cut)], None
         else:
             held.append(batch)
+        if longest and sum(b.num_rows for b in held) > longest:
+            yield pa.Table.from_batches(held).replace_schema_metadata(mark)
+            held, mark = [held[-1].slice(held[-1].num_rows - 1)], {"continues": ""}
         last = tuple(c[-1] for c in columns)
     if held:
-        yield pa.Table.from_batches(held)
+        yield pa.Table.from_batches(held).replace_schema_metadata(mark)
