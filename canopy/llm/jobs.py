@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import classifier, fingerprints, jaccard, mixing, packing, tokenfiles
+from canopy.llm import classifier, fingerprints, jaccard, mixing, packing, spans, tokenfiles
 from canopy.llm.shared import shared_folder
 from canopy.llm.tokens import tokenizer_path
 from canopy.sources.tables import read_table
@@ -38,6 +38,13 @@ def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
     return fingerprints.compare_with_edits(read_table(spark, source, "documents"))
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """Cut every passage of 35 words or more that occurs more than once in all documents, and
+    report how many words each document loses and the checksum of what it keeps."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return spans.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     """Pack all documents into sequences of 4096 ids; one row per piece of a document."""
     return packing.pack_documents(read_table(spark, source, "documents"), tokenizer_path(), end=2, length=4096)

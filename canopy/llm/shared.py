@@ -39,6 +39,11 @@ def continues(table: pa.Table) -> bool:
     return b"continues" in (table.schema.metadata or {})
 
 
+def goes_on(table: pa.Table) -> bool:
+    """Whether the last run of a table from :func:`sorted_runs` was too long and goes on."""
+    return b"goes on" in (table.schema.metadata or {})
+
+
 def sorted_runs(
     batches: Iterator[pa.RecordBatch], keys: list[str], longest: int | None = None
 ) -> Iterator[pa.Table]:
@@ -46,7 +51,7 @@ def sorted_runs(
 
     A table holds many runs; only a run that crosses batches is carried over. With ``longest``,
     a run of more rows comes in several tables, each beginning with the last row of the one
-    before, and those after the first are marked (see :func:`continues`).
+    before, marked as :func:`continues` and :func:`goes_on` tell.
     """
     import numpy as np
 
@@ -71,7 +76,7 @@ def sorted_runs(
         else:
             held.append(batch)
         if longest and sum(b.num_rows for b in held) > longest:
-            yield pa.Table.from_batches(held).replace_schema_metadata(mark)
+            yield pa.Table.from_batches(held).replace_schema_metadata({**(mark or {}), "goes on": ""})
             held, mark = [held[-1].slice(held[-1].num_rows - 1)], {"continues": ""}
         last = tuple(c[-1] for c in columns)
     if held:
