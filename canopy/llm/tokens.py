@@ -7,8 +7,11 @@ rest, which is many times faster on large batches.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
+from collections import defaultdict
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -47,8 +50,9 @@ class WordTokenizer:
         return cls._open[path]
 
     def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
+        self.known: dict[bytes, int] = defaultdict(count().__next__)  # numbers new words as they come
         self.pieces: dict[str, list[int]] = {}
+        self.tails: dict[str, list[int]] = {"": []}
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint16)
 
@@ -62,6 +66,12 @@ class WordTokenizer:
             out += ids
         return out
 
+    def _tail(self, marks: str) -> list[int]:
+        ids = self.tails.get(marks)
+        if ids is None:
+            ids = self.tails[marks] = self._ascii(marks)
+        return ids
+
     def _learn(self, words: list[bytes]) -> None:
         ids: list[list[int] | None] = [None] * len(words)
         rest: dict[str, list[tuple[int, str]]] = {}
@@ -77,29 +87,33 @@ class WordTokenizer:
                 rest.setdefault(body, []).append((i, tail))
         texts = list(rest)
         for text, found in zip(texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            own = found.ids
             for i, tail in rest[text]:
-                ids[i] = found.ids + self._ascii(tail)
+                ids[i] = own + self._tail(tail)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((t for x in ids for t in x), np.uint32, int(lengths.sum()))
-        known = len(self.known)
-        self.known.update(zip(words, range(known, known + len(words))))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
         self.ids = np.concatenate([self.ids, flat])
 
     def encode(self, column: pa.Array, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, offsets)``: the ids of all texts as uint32 and where each text's begin,
         with the total at the end. ``end`` is appended to every text. Null counts as empty."""
+        gc.disable()  # many small lists live for a moment; looking for cycles among them is wasted
+        try:
+            return self._encode(column, end)
+        finally:
+            gc.enable()
+
+    def _encode(self, column: pa.Array, end: int | None) -> tuple[np.ndarray, np.ndarray]:
         texts = [(x or "").encode().split() for x in column.to_pylist()]
         if len(self.known) > self.most_words:
             self._forget()
-        new = set().union(*texts) - self.known.keys() if texts else set()
-        if new:
-            self._learn(sorted(new))
+        before = len(self.known)
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
-        total = int(counts.sum())
-        look = self.known.__getitem__
-        words = np.fromiter((look(w) for t in texts for w in t), np.int64, total)
+        words = np.fromiter(map(self.known.__getitem__, chain.from_iterable(texts)), np.int64, int(counts.sum()))
         del texts
+        if len(self.known) > before:
+            self._learn([*islice(reversed(self.known), len(self.known) - before)][::-1])
         lengths = self.starts[words + 1] - self.starts[words]
         after = np.concatenate([[0], np.cumsum(lengths)])
         places = np.repeat(self.starts[words] - after[:-1], lengths)
