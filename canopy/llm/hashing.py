@@ -17,6 +17,8 @@ _Q = 0xD6E8FEB86659FD93
 _MASK = (1 << 64) - 1
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+_PLAIN = _SPACE.copy()  # also ASCII punctuation and control characters
+_PLAIN[[i for i in range(128) if not chr(i).isalnum()]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"): ord("Z") + 1] += 32
 _CHUNK = 1 << 20  # bytes hashed at a time
@@ -56,10 +58,11 @@ class Words:
     """The words of a column of texts.
 
     ``hashes`` has one value per word and ``offsets`` where each text's words begin, with
-    the total at the end. A null text has no words.
+    the total at the end. A null text has no words. ``lower`` lower-cases A-Z; with ``plain``,
+    ASCII punctuation separates words as white space does.
     """
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    def __init__(self, column: pa.Array, lower: bool = False, plain: bool = False):
         column = pc.fill_null(column.cast(pa.large_string()), "")
         first = column.offset
         bounds = np.frombuffer(column.buffers()[1], np.int64)[first: first + len(column) + 1]
@@ -68,7 +71,7 @@ class Words:
         bounds = bounds - bounds[0]
         if lower:
             raw = _LOWER[raw]
-        inside = ~_SPACE[raw]
+        inside = ~(_PLAIN if plain else _SPACE)[raw]
         before = np.zeros(len(raw), bool)
         before[1:] = inside[:-1]
         cuts = bounds[bounds < len(raw)]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import classifier, fingerprints, jaccard, mixing, neighbours, packing, spans, tokenfiles
+from canopy.llm import classifier, fingerprints, jaccard, licences, mixing, neighbours, packing, spans, tokenfiles
 from canopy.llm.shared import shared_folder
 from canopy.llm.tokens import tokenizer_path
 from canopy.sources.tables import read_table
@@ -45,6 +45,11 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     return spans.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def licence_notices(spark: SparkSession, source: str) -> DataFrame:
+    """The licence notices in every document."""
+    return licences.scan_licences(read_table(spark, source, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth embedding, by inner product."""
     return neighbours.nearest_neighbours(read_table(spark, source, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
