@@ -65,7 +65,8 @@ class Graph:
             done[active, best] = True
             next_ = self.edges[ids[active, best]]
             new = (next_ >= 0) & ~seen[active[:, None], next_]
-            seen[active[:, None], np.where(new, next_, next_[:, :1])] = True
+            rows, places = np.nonzero(new)
+            seen[active[rows], next_[rows, places]] = True
             found = np.einsum("qd,qnd->qn", queries[active], self.base[next_])
             found[~new] = -np.inf
             joined = np.concatenate([near[active], found], axis=1)
@@ -105,6 +106,8 @@ class Graph:
         self.degree[rows] = (kept >= 0).sum(axis=1)
         to, back = kept.ravel(), np.repeat(rows, DEGREE)
         back, to = back[to >= 0], to[to >= 0]
+        missing = (self.edges[to] != back[:, None]).all(axis=1)
+        back, to = back[missing], to[missing]
         order = np.argsort(to, kind="stable")
         to, back = to[order], back[order]
         heads, starts, counts = np.unique(to, return_index=True, return_counts=True)

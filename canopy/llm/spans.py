@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -67,6 +68,42 @@ def segments(texts: pa.Array, names: np.ndarray, window: int) -> pa.RecordBatch:
     ], fields)
 
 
+def settle(found: pa.RecordBatch) -> pa.RecordBatch:
+    """Spare a block the segments that are alike within one batch: each of them repeats, whatever
+    other batches hold, and one is enough to stand for them in the block.
+
+    The others come back with ``start`` as ``-1 - start``, the number of their windows in place
+    of the windows, and their text in place of the anchor, which spreads them over all blocks.
+    """
+    anchor, text, start = (found.column(c).to_numpy() for c in ("anchor", "text_id", "start"))
+    if not len(anchor):
+        return found
+    packed = found.column("windows")
+    bounds = np.frombuffer(packed.buffers()[1], np.int32)[: len(packed) + 1] // 4
+    lengths = np.diff(bounds)
+    place = np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
+    values = mix(np.frombuffer(packed.buffers()[2], "<u4").astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32)))
+    content = np.add.reduceat(values, bounds[:-1]) ^ mix(anchor.view(np.uint64))
+    _, first, which, times = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+    alike = np.flatnonzero(times[which] > 1)
+    if not len(alike):
+        return found
+    counts = pa.Array.from_buffers(
+        pa.binary(), len(alike),
+        [None, pa.py_buffer(np.arange(len(alike) + 1, dtype=np.int32) * 4), pa.py_buffer(lengths[alike].astype("<u4"))],
+    )
+    kept = found.take(pa.array(np.sort(first)))
+    columns = [pa.array(mix(text[alike].view(np.uint64)).view(np.int64)), pa.array(text[alike]), pa.array(-1 - start[alike]), counts]
+    return pa.RecordBatch.from_arrays([pa.concat_arrays([a, b]) for a, b in zip(kept.columns, columns)], found.schema.names)
+
+
+def settled(table: pa.Table) -> pa.RecordBatch:
+    """The factors that :func:`settle` found."""
+    first = -1 - table.column("start").to_numpy()
+    counts = np.frombuffer(b"".join(table.column("windows").to_pylist()), "<u4").astype(np.int64)
+    return _factors(table.column("text_id").to_numpy(), first, first + counts - 1)
+
+
 def match_block(table: pa.Table) -> pa.RecordBatch:
     """Factors ``(text_id, first, last, key)`` of the segments of whole runs of one anchor: the
     windows from ``first`` to ``last`` occur elsewhere.
@@ -131,11 +168,15 @@ def repeated_windows(texts: DataFrame, window: int = 35, longest: int = _LONGEST
                     new.append(name not in known)
                     known.add(name)
                 part = part.filter(pa.array(new))
-                yield segments(part.column("text"), part.column("text_id").to_numpy(), window)
+                yield settle(segments(part.column("text"), part.column("text_id").to_numpy(), window))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in sorted_runs(batches, ["anchor"], longest):
-            yield match_block(table)
+            known = pc.less(table.column("start"), 0)
+            yield settled(table.filter(known))
+            table = table.filter(pc.invert(known))
+            if table.num_rows:
+                yield match_block(table)
 
     factors = written(
         texts.select("text_id", "text").mapInArrow(index, "anchor long, text_id long, start long, windows binary")
