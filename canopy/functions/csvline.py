@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 # One field: a quoted field (possessive, so a doubled quote is never taken as the close)
 # with any text after it, or an unquoted field not starting with a quote, or nothing.
-_QUOTED = '"(?:[^"]|"")*+"[^,]*'
+_QUOTED = '"(?:[^"]++|"")*+"[^,]*'
 _PLAIN = '[^,"][^,]*'
 _FIELD = f"(?:{_QUOTED}|{_PLAIN}|)"
-# A line whose every quote-opened field closes.
-CLOSED_LINE = f"(?s)^{_FIELD}(?:,{_FIELD})*$"
+# A line whose every quote-opened field closes. Repeats are possessive, so that long fields and
+# lines of many fields need no deeper stack.
+CLOSED_LINE = f"(?s)^{_FIELD}(?:,{_FIELD})*+$"
 # Raw fields of a closed line, in order, matched on the line with a comma put in front:
 # every match then starts with its comma, so none is empty (an empty first match would
 # make the search skip the comma that follows it).
 RAW_FIELD = f'(?s),({_QUOTED}|[^,]*)'
 # The parts of a quoted raw field: inside the quotes, and text after the close.
-QUOTED_PARTS = '(?s)^"((?:[^"]|"")*+)"(.*)$'
+QUOTED_PARTS = '(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 BOM = "﻿"
 
@@ -40,12 +41,6 @@ def header_form(line: str | Column) -> Column:
     return F.regexp_replace(strip_cr(line), f"^{BOM}", "")
 
 
-def quote_count(line: str | Column) -> Column:
-    """Number of double-quote characters in the line."""
-    c = F.col(line) if isinstance(line, str) else line
-    return (F.length(c) - F.length(F.regexp_replace(c, '"', ""))).cast("int")
-
-
 def is_unclosed(text: str | Column) -> Column:
     """True when a field opens a double quote that never closes."""
     c = F.col(text) if isinstance(text, str) else text

@@ -231,7 +231,7 @@ def contractor_quality(spark: SparkSession, source: str, late_days: int = 30) ->
         .join(last_injection, "file_name", "left")
     )
     # Midnight UTC after the last injection day plus ``late_days``, as an instant.
-    deadline = F.timestamp_seconds((F.unix_date("_last") + F.lit(late_days + 1)) * F.lit(86_400))
+    deadline = F.timestamp_seconds((F.unix_date("_last").cast("long") + F.lit(late_days + 1)) * F.lit(86_400))
     late = F.col("received_at") > deadline
     per_sender = files.groupBy("sender", "campaign_year").agg(
         F.count(F.lit(1)).alias("files"),

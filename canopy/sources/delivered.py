@@ -141,6 +141,10 @@ def read_delivered_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
     )
 
 
+# A decimal number as files write it; a cast alone would also take "20.5d" and "NaN".
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def pinned_types(df: DataFrame, columns: Sequence[str], pinned: Sequence[str]) -> dict[str, str]:
     """Infer a type per column from all its non-NULL values: bigint, double or string.
 
@@ -149,13 +153,12 @@ def pinned_types(df: DataFrame, columns: Sequence[str], pinned: Sequence[str]) -
     One aggregate over the data answers every column at once.
     """
     integer = r"^[+-]?[0-9]+$"
-    decimal = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
     probes = []
     todo = [c for c in columns if c not in pinned]
     for c in todo:
         v = F.col(c)
         is_int = v.isNull() | (v.rlike(integer) & F.expr(f"try_cast(`{c}` as bigint)").isNotNull())
-        is_num = v.isNull() | (v.rlike(decimal) & F.expr(f"try_cast(`{c}` as double)").isNotNull())
+        is_num = v.isNull() | (v.rlike(DECIMAL) & F.expr(f"try_cast(`{c}` as double)").isNotNull())
         probes += [F.bool_and(is_int).alias(f"{c}__int"), F.bool_and(is_num).alias(f"{c}__num")]
     types = {c: "string" for c in columns}
     if probes:

@@ -56,10 +56,10 @@ def test_header_form_drops_bom_and_cr(spark):
     assert df.select(C.header_form("line")).first()[0] == "a,b"
 
 
-def test_quote_count(spark):
-    df = spark.createDataFrame([('a"b""c',)], "line string")
-    assert df.select(C.quote_count("line")).first()[0] == 3
-    assert df.select(F.length("line")).first()[0] == 6
+def test_lines_of_many_or_long_fields_parse(spark):
+    df = spark.createDataFrame([("," * 50_000,), ('"' + 'a""' * 50_000 + '",b',), ('"' + "a" * 200_000,)], "line string")
+    got = df.select(C.is_unclosed("line"), F.size(F.when(~C.is_unclosed("line"), C.fields("line")))).collect()
+    assert [tuple(r) for r in got] == [(False, 50_001), (False, 2), (True, None)]
 
 
 FIELD_TEXT = st.text(alphabet=list('ab ,"É\'x1'), max_size=6)

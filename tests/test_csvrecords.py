@@ -11,6 +11,23 @@ from hypothesis import strategies as st
 from canopy.operators.csvrecords import assemble_records
 
 
+def _left_open(text: str, inside: bool) -> bool:
+    """Whether a line ends inside a quoted field, character by character."""
+    at_start, i = not inside, 0
+    while i < len(text):
+        if inside:
+            if text[i] == '"':
+                if text[i + 1: i + 2] == '"':
+                    i += 1
+                else:
+                    inside = False
+        elif text[i] == '"' and at_start:
+            inside = True
+        at_start = not inside and text[i] == ","
+        i += 1
+    return inside
+
+
 def _python_scan(rows):
     out, by_file = [], {}
     for f, n, l in rows:
@@ -22,7 +39,7 @@ def _python_scan(rows):
             if not open_quote:
                 first, parts = n, []
             parts.append(text)
-            open_quote = (open_quote + text.count('"')) % 2 == 1
+            open_quote = _left_open(text, open_quote)
             if not open_quote:
                 out.append((f, first, n, len(parts), "\n".join(parts)))
         if open_quote:
@@ -33,7 +50,7 @@ def _python_scan(rows):
 @pytest.mark.parametrize("segment", [1, 2, 3, 7, 1000])
 def test_assemble_matches_python_scan(spark, segment):
     rng = random.Random(segment)
-    pieces = ['a,b', 'x,"open', 'close",y', '"q""q",z', '', 'p\r', '"multi', 'still', 'end"']
+    pieces = ['a,b', 'x,"open', 'close",y', '"q""q",z', '', 'p\r', '"multi', 'still', 'end"', 'OAK 12" PARC,1', '"",x', '"a"b"c,d']
     rows = []
     for f in ("f1", "f2", "big"):
         for n in range(1, (60 if f == "big" else 12) + 1):
@@ -53,3 +70,9 @@ def test_assemble_matches_python_scan_on_random_files(spark, files, segment):
     df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     got = sorted(tuple(r) for r in assemble_records(df, segment_lines=segment).collect())
     assert got == _python_scan(rows)
+
+
+def test_a_bare_quote_joins_no_records(spark):
+    rows = [("f", 1, "tree,park"), ("f", 2, '1,OAK 12" PARC'), ("f", 3, "2,B"), ("f", 4, "3,C")]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    assert sorted(r.n_lines for r in assemble_records(df).collect()) == [1, 1, 1, 1]
