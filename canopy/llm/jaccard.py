@@ -31,8 +31,8 @@ from canopy.operators.components import connected_components
 ORDERS = 3  # token orders, the corpus-wide one included
 _SLOT_BITS = 26  # frequent tokens are marked in a bitmap of this many bits: 8 MB at any size
 _COUNTED = 8_000_000  # shingles counted at a time to find frequent ones
-_FREQUENT = 4
-_SMALL = 32  # sets sharing a token that are paired one by one; more are joined through one of them
+_FREQUENT = 2
+_SMALL = 64  # sets sharing a token that are paired one by one; more are joined through one of them
 _BLOCK = 2048  # sets of a family compared in one task
 
 
