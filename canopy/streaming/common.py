@@ -1,11 +1,13 @@
-"""Stream sources and the table-merge helpers shared by the streaming jobs."""
+"""Stream sources and the result tables shared by the streaming jobs."""
 
 from __future__ import annotations
 
 import hashlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from canopy.session import checkpoint_dir
 
@@ -40,23 +42,33 @@ def state_folder(spark: SparkSession, job: str, source: str, state: str | None =
 def read_table_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path``, or an empty one when nothing has been written yet."""
     try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: list[str], schema: str) -> None:
-    """Replace the rows of ``keys`` found in ``updates`` and add the new ones.
+def write_batch(rows: DataFrame, path: str, parts: list[str]) -> None:
+    """Write a micro-batch's rows into its own partitions of the table at ``path``.
 
-    The merged table is checkpointed before it overwrites ``path``, which it was read
-    from. Rewriting the same updates gives the same table, so a replayed batch is safe.
+    Files appear when the write commits. A replayed batch overwrites what it wrote before and
+    nothing else, so a crash at any point costs no rows of other batches.
     """
-    current = read_table_or_empty(spark, path, schema)
-    kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
-    merged = kept.unionByName(updates.select(*current.columns)).checkpoint()
-    merged.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+
+
+def write_changes(changes: DataFrame, path: str, batch_id: int) -> None:
+    """Add the rows whose keys changed in a micro-batch; see :func:`latest_rows`."""
+    write_batch(changes.withColumn("batch", F.lit(batch_id).cast("long")), path, ["batch"])
+
+
+def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
+    """The current table: for each key its row from the latest batch that changed it."""
+    changes = read_table_or_empty(spark, path, f"{schema}, batch long")
+    columns = [c for c in changes.columns if c != "batch"]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch").alias("_row"))
+    return latest.select(*[F.col("_row")[c].alias(c) for c in columns])
 
 
 def run_available(query_builder, checkpoint: str) -> None:

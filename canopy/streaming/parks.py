@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.keys import names_park
-from canopy.streaming.common import read_table_or_empty, run_available, state_folder, table_stream, upsert
+from canopy.streaming.common import latest_rows, run_available, state_folder, table_stream, write_changes
 
 COUNTS_SCHEMA = "park string, count bigint"
 FIRST_SEEN_SCHEMA = "park string, first_received_at timestamp, first_year int"
@@ -26,18 +26,18 @@ def running_park_counts(records: DataFrame) -> DataFrame:
 def run_park_counts(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
     """Keep ``<folder>/counts`` up to date with the running counts; return the table.
 
-    Update mode emits only the parks whose count changed in a micro-batch; they replace
-    their rows in the table. The counts live in the checkpointed state, so a restart
+    Update mode emits only the parks whose count changed in a micro-batch; the table gains
+    these rows, and the latest row of a park counts. The counts live in the checkpointed state, so a restart
     continues from them and never counts a processed file twice.
     """
     table = os.path.join(folder, "counts")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table, batch, ["park"], COUNTS_SCHEMA)
+        write_changes(batch, table, batch_id)
 
     writer = running_park_counts(records).writeStream.outputMode("update").foreachBatch(merge)
     run_available(writer, os.path.join(folder, "checkpoint"))
-    return read_table_or_empty(spark, table, COUNTS_SCHEMA)
+    return latest_rows(spark, table, ["park"], COUNTS_SCHEMA)
 
 
 def stream_park_counts(spark: SparkSession, source: str, state: str | None = None) -> DataFrame:
@@ -61,18 +61,18 @@ def run_first_seen_parks(spark: SparkSession, records: DataFrame, folder: str) -
 
     The earliest sighting of each name lives in the checkpointed aggregation state; update
     mode emits a name when it first appears and again only if a record received even
-    earlier arrives later, in which case its row is replaced, never duplicated. With
+    earlier arrives later, in which case its newer row counts. With
     records arriving in ``received_at`` order a name is written exactly once. Restarts
     resume from the state and the processed-file log, so no name is announced twice.
     """
     table = os.path.join(folder, "first_seen")
 
     def announce(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, table, batch, ["park"], FIRST_SEEN_SCHEMA)
+        write_changes(batch, table, batch_id)
 
     writer = first_sightings(records).writeStream.outputMode("update").foreachBatch(announce)
     run_available(writer, os.path.join(folder, "checkpoint"))
-    return read_table_or_empty(spark, table, FIRST_SEEN_SCHEMA)
+    return latest_rows(spark, table, ["park"], FIRST_SEEN_SCHEMA)
 
 
 def stream_first_seen_parks(spark: SparkSession, source: str, state: str | None = None) -> DataFrame:

@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.streaming.common import read_table_or_empty, run_available, state_folder, table_stream, upsert
+from canopy.streaming.common import (
+    latest_rows, read_table_or_empty, run_available, state_folder, table_stream, write_changes,
+)
 
 WEEKLY_SCHEMA = "borough_code string, week_start timestamp, records bigint, late bigint, last_received timestamp"
 CLOSED_SCHEMA = "borough_code string, week_start timestamp, records bigint, late bigint, closed_at timestamp"
+KEYS = ["borough_code", "week_start"]
 # Weeks run Monday 00:00 to Monday 00:00 UTC. Windows align to the epoch (a Thursday),
 # so a 4-day start offset makes them start on Mondays.
 WEEK = "7 days"
@@ -47,21 +50,21 @@ def run_weekly_counts(spark: SparkSession, records: DataFrame, folder: str, clos
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        upsert(s, table, batch, ["borough_code", "week_start"], WEEKLY_SCHEMA)
-        weeks = read_table_or_empty(s, table, WEEKLY_SCHEMA)
+        write_changes(batch, table, batch_id)
+        weeks = latest_rows(s, table, KEYS, WEEKLY_SCHEMA)
         # The latest arrival seen so far, as a scalar subquery.
         seen = weeks.agg(F.max("last_received")).scalar()
         closes = F.col("week_start") + F.expr(f"INTERVAL {7 + close_days} DAYS")
         done = weeks.where(closes <= seen).select(
             "borough_code", "week_start", "records", "late", closes.alias("closed_at")
         )
-        announced = read_table_or_empty(s, closed, CLOSED_SCHEMA).select("borough_code", "week_start")
-        new = done.join(announced, ["borough_code", "week_start"], "left_anti").checkpoint()
-        new.write.mode("append").parquet(closed)
+        # A replayed batch writes its own announcements again, so they do not count as made.
+        announced = read_table_or_empty(s, closed, f"{CLOSED_SCHEMA}, batch long").where(F.col("batch") != batch_id)
+        write_changes(done.join(announced, KEYS, "left_anti").checkpoint(), closed, batch_id)
 
     writer = weekly_counts(records, close_days).writeStream.outputMode("update").foreachBatch(merge)
     run_available(writer, os.path.join(folder, "checkpoint"))
-    weeks = read_table_or_empty(spark, table, WEEKLY_SCHEMA)
+    weeks = latest_rows(spark, table, KEYS, WEEKLY_SCHEMA)
     return weeks.where(F.col("records") > 0).select("borough_code", "week_start", "records", "late")
 
 

@@ -6,6 +6,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from canopy.functions.keys import names_park
@@ -50,6 +51,26 @@ def test_park_counts_survive_restart(spark, scratch):
     assert {r["park"]: r["count"] for r in out.collect()} == _exact_counts(spark)
 
 
+@pytest.mark.parametrize("module,job", [(parks, "run_park_counts"), (parks, "run_first_seen_parks"), (weekly, "run_weekly_counts")])
+def test_a_batch_that_fails_while_writing_is_replayed_without_loss(spark, scratch, monkeypatch, module, job):
+    src = _split_source(spark, scratch, parts=3)
+    write, state = module.write_changes, os.path.join(scratch, "state")
+
+    def fails_once(changes, path, batch_id):
+        write(changes.limit(5) if batch_id == 1 else changes, path, batch_id)
+        if batch_id == 1:
+            raise OSError("lost while writing")
+
+    stream = table_stream(spark, src, "injections", max_files_per_trigger=1)
+    monkeypatch.setattr(module, "write_changes", fails_once)
+    with pytest.raises(Exception, match="lost while writing"):
+        getattr(module, job)(spark, stream, state)
+    monkeypatch.setattr(module, "write_changes", write)
+    resumed = getattr(module, job)(spark, table_stream(spark, src, "injections", max_files_per_trigger=1), state)
+    whole = getattr(module, job)(spark, table_stream(spark, src, "injections"), os.path.join(scratch, "whole"))
+    assert whole.count() > 5 and resumed.exceptAll(whole).isEmpty() and whole.exceptAll(resumed).isEmpty()
+
+
 def test_park_counts_rerun_counts_nothing_twice(spark, scratch):
     src = _split_source(spark, scratch)
     first = parks.stream_park_counts(spark, src, os.path.join(scratch, "st"))
