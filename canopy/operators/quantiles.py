@@ -22,24 +22,27 @@ from pyspark.sql import functions as F
 
 
 def value_at_rank(
-    df: DataFrame, keys: Sequence[str], value: str, rank: Column, width: float, name: str = "value"
+    df: DataFrame, keys: Sequence[str], value: str, rank: Column, width: float, name: str = "value",
+    largest: str | None = None,
 ) -> DataFrame:
     """Per group of ``keys``: the value at 1-based ``rank`` in ascending order.
 
     ``rank`` is an expression over ``n`` (the group's row count), e.g. ``ceil(n / 2)``.
-    NULL values are ignored. Returns ``keys``, ``n`` and ``name``.
+    NULL values are ignored. Returns ``keys``, ``n``, ``name`` and, under the name ``largest`` if
+    given, the group's greatest value.
     """
     keys = list(keys)
     rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
     rows = rows.withColumn("_b", F.floor(F.col("_v") / F.lit(width)))
-    per_bucket = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    per_bucket = rows.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"), F.max("_v").alias("_m"))
     w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     located = (
         per_bucket.withColumn("_cum", F.sum("_c").over(w))
         .withColumn("n", F.sum("_c").over(Window.partitionBy(*keys)))
+        .withColumn("_max", F.max("_m").over(Window.partitionBy(*keys)))
         .withColumn("_r", rank)
         .where((F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r")))
-        .select(*keys, "n", "_b", (F.col("_r") - (F.col("_cum") - F.col("_c"))).alias("_rb"))
+        .select(*keys, "n", "_max", "_b", (F.col("_r") - (F.col("_cum") - F.col("_c"))).alias("_rb"))
     )
     in_bucket = rows.join(located.select(*keys, "_b"), [*keys, "_b"]).groupBy(*keys, "_v").agg(
         F.count(F.lit(1)).alias("_c")
@@ -47,12 +50,13 @@ def value_at_rank(
     w2 = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     picked = (
         in_bucket.withColumn("_cum", F.sum("_c").over(w2))
-        .join(located.select(*keys, "n", "_rb"), keys)
+        .join(located.select(*keys, "n", "_max", "_rb"), keys)
         .where((F.col("_cum") >= F.col("_rb")) & (F.col("_cum") - F.col("_c") < F.col("_rb")))
     )
-    return picked.select(*keys, "n", F.col("_v").alias(name))
+    return picked.select(*keys, "n", F.col("_v").alias(name), *([F.col("_max").alias(largest)] if largest else []))
 
 
-def lower_median(df: DataFrame, keys: Sequence[str], value: str, width: float, name: str = "median") -> DataFrame:
+def lower_median(df: DataFrame, keys: Sequence[str], value: str, width: float, name: str = "median",
+                 largest: str | None = None) -> DataFrame:
     """Per group: the value at position ceil(n/2) in ascending order."""
-    return value_at_rank(df, keys, value, F.ceil(F.col("n") / 2), width, name)
+    return value_at_rank(df, keys, value, F.ceil(F.col("n") / 2), width, name, largest)

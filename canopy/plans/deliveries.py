@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions import csvline as C
 from canopy.operators.csvrecords import assemble_records
+from canopy.session import new_folder
 from canopy.sources.tables import deliveries, delivery_lines
 
 # Header fields of a delivered file, in file order.
@@ -92,17 +93,17 @@ def split_delivery_lines(spark: SparkSession, source: str) -> tuple[DataFrame, D
     return good, bad
 
 
-def quarantine_malformed_lines(spark: SparkSession, source: str) -> DataFrame:
-    """Delivered data lines that are not well-formed ten-field records, with the reason."""
-    _, bad = split_delivery_lines(spark, source)
-    return bad
+def quarantine_malformed_lines(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Set aside the delivered data lines that are not well-formed ten-field records.
 
-
-def write_quarantine(spark: SparkSession, source: str, good_path: str, quarantine_path: str) -> None:
-    """Write good lines as parsed rows and quarantined lines, each to its own table."""
+    Writes the table ``<out>/quarantine``, with the reason for each line, and the parsed good
+    lines to ``<out>/good`` (``out`` defaults to a new shared folder). Returns the quarantine.
+    """
+    out = out or new_folder(spark, "delivery-lines")
     good, bad = split_delivery_lines(spark, source)
-    good.write.mode("overwrite").parquet(good_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    good.write.mode("overwrite").parquet(f"{out}/good")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.schema(bad.schema).parquet(f"{out}/quarantine")
 
 
 def multiline_records(spark: SparkSession, source: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from canopy.functions.keys import names_park
 from canopy.operators import keyed
 from canopy.operators.report import report_lines, write_report
+from canopy.session import new_folder
 from canopy.sources.tables import boroughs, injections
 
 DEFAULT_YEAR = 2016
@@ -124,18 +125,12 @@ def top_parks_per_year(spark: SparkSession, source: str, k: int = 10) -> DataFra
 
 
 def park_share(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Each park's count and its share of the year's park-naming records.
-
-    The year's total is a window sum over the per-park counts of that year: one row per
-    distinct park name, so the window task holds aggregated rows only and the records are
-    scanned once.
-    """
+    """Each park's count and its share of the year's park-naming records; the total is a
+    scalar subquery over the per-park counts."""
     counts = (
-        _park_rows(_year(spark, source, year, "campaign_year", "park_name"))
-        .groupBy("campaign_year", "park")
-        .agg(F.count(F.lit(1)).alias("count"))
+        _park_rows(_year(spark, source, year, "park_name")).groupBy("park").agg(F.count(F.lit(1)).alias("count"))
     )
-    total = F.sum("count").over(Window.partitionBy("campaign_year"))
+    total = counts.agg(F.sum("count")).scalar()
     return counts.select("park", "count", (F.col("count") / total).alias("share")).orderBy("park")
 
 
@@ -171,12 +166,11 @@ def park_counts_report_lines(
 ) -> DataFrame:
     """One year's per-park counts rendered as ordered ``park,count`` lines, numbered from 1.
 
-    With ``out``, the lines are also written there as UTF-8 text files whose lines, read in
-    file-name order, follow ``line_no`` (earlier output is replaced).
+    The lines are written to ``out`` (default: a new shared folder) as UTF-8 text files whose
+    lines, read in file-name order, follow ``line_no``; earlier output is replaced.
     """
     lines = report_lines(park_record_counts(spark, source, year), ["park", "count"], ["park"])
-    if out:
-        write_report(lines, out)
+    write_report(lines, out or new_folder(spark, "park-counts-report"))
     return lines
 
 
@@ -289,8 +283,7 @@ def file_record_counts(spark: SparkSession, source: str) -> DataFrame:
 def borough_summary(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per registered borough, one year's records, park records, parks, trees and coverage.
 
-    Boroughs without records get zeros. The borough table has one row per borough (a
-    fixed, small size), so it is broadcast onto the aggregated counts.
+    Boroughs without records get zeros.
     """
     df = _year(spark, source, year, "borough_code", "park_name", "tree_id")
     park = F.when(names_park(), F.col("park_name"))
@@ -301,7 +294,7 @@ def borough_summary(spark: SparkSession, source: str, year: int = DEFAULT_YEAR)
         F.count_distinct("tree_id").alias("trees"),
     )
     b = boroughs(spark, source).select("borough_code", "borough_name", "ash_trees_estimated")
-    joined = F.broadcast(b).join(per_borough, "borough_code", "left")
+    joined = b.join(per_borough, "borough_code", "left")
     zero = F.lit(0).cast("long")
     return joined.select(
         "borough_code",

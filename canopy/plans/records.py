@@ -7,12 +7,14 @@ that pair), a hash aggregation on a nearly unique key that never skews.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from canopy.functions.keys import names_park, utc_date, utc_year, valid_dbh, week_start
 from canopy.operators.quantiles import lower_median
-from canopy.session import checkpoint_dir
+from canopy.session import checkpoint_dir, new_folder
 from canopy.sources.tables import INJECTION_COLUMNS, injections
 
 DEFAULT_YEAR = 2016
@@ -41,8 +43,8 @@ def latest_records(df: DataFrame) -> DataFrame:
     """The most recently received row of each (tree, year).
 
     Ties on ``received_at`` go to the greatest ``file_name``, then ``line_no``. The
-    greatest struct wins in a hash aggregate, with partial aggregation before the shuffle,
-    so there is no sort; every column comes from the winning row, NULLs included.
+    greatest struct wins in one aggregation, partial before the shuffle; every column comes
+    from the winning row, NULLs included.
     """
     rest = [c for c in INJECTION_COLUMNS if c not in ("tree_id", "campaign_year")]
     ordered = ["received_at", "file_name", "line_no"] + [
@@ -54,49 +56,54 @@ def latest_records(df: DataFrame) -> DataFrame:
     )
 
 
-def latest_record_per_tree_year(spark: SparkSession, source: str) -> DataFrame:
-    """Upsert view: the most recently received record of each tree in each campaign year."""
-    return latest_records(injections(spark, source).select(*INJECTION_COLUMNS))
+def latest_record_per_tree_year(spark: SparkSession, source: str, table: str | None = None) -> DataFrame:
+    """Merge the records into the current-records table at ``table`` (default: a new shared
+    folder) and return it: the most recently received record of each tree in each year."""
+    return merge_latest(spark, table or new_folder(spark, "current-records"), injections(spark, source))
 
 
-# Hash buckets of tree ids inside each campaign year of the current-records table.
-TREE_BUCKETS = 64
+# Rows of a campaign year in one bucket of the current-records table.
+BUCKET_ROWS = 2_000_000
 
 
-def _tree_bucket(buckets: int):
-    return F.pmod(F.xxhash64("tree_id"), F.lit(buckets)).cast("int")
+def _tree_bucket():
+    return F.pmod(F.xxhash64("tree_id"), F.col("buckets")).cast("int")
 
 
-def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame, buckets: int = TREE_BUCKETS) -> DataFrame:
+def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Merge ``updates`` into the current-records table at ``table_path``, keyed by tree and year.
 
-    The table is partitioned by ``campaign_year`` and a hash bucket of ``tree_id``; a merge
-    rewrites only the (year, bucket) partitions its updates fall in (dynamic partition
-    overwrite), each of which keeps at least its update rows. The merged rows are
-    checkpointed to the session's checkpoint folder before they overwrite the partitions
-    they were read from, which cuts the lineage to the old files. Returns the table as read
-    back, without the bucket column.
+    The table is partitioned by ``campaign_year``, the year's number of buckets and a hash
+    bucket of ``tree_id``. A year gets its number of buckets, one for each ``bucket_rows``
+    rows, when its first records come, and keeps it, so a key is always looked for where it
+    lies. A merge rewrites only the partitions its updates fall in (dynamic partition
+    overwrite), each of which keeps at least its update rows. The merged rows are checkpointed
+    to the session's checkpoint folder before they overwrite the partitions they were read
+    from, which cuts the lineage to the old files. Returns the table as read back, without the
+    bucket columns.
     """
     checkpoint_dir(spark)
-    parts = ["campaign_year", "tree_bucket"]
-    updates = updates.select(*INJECTION_COLUMNS).withColumn("tree_bucket", _tree_bucket(buckets))
+    parts = ["campaign_year", "buckets", "tree_bucket"]
+    updates = updates.select(*INJECTION_COLUMNS)
+    schema = StructType([*updates.schema.fields, StructField("buckets", IntegerType()), StructField("tree_bucket", IntegerType())])
     try:
-        current = spark.read.parquet(table_path).select(*INJECTION_COLUMNS, "tree_bucket")
-    except Exception as exc:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+        current = spark.read.schema(schema).parquet(table_path)
+    except AnalysisException as exc:  # the table does not exist yet
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-        current = None
-    if current is None:
-        merged = latest_records(updates.drop("tree_bucket")).withColumn("tree_bucket", _tree_bucket(buckets))
-    else:
-        touched = updates.select(*parts).distinct()
-        # One row per (year, bucket) the updates touch: at most years x buckets rows.
-        kept = current.join(F.broadcast(touched), parts, "left_semi").drop("tree_bucket")
-        merged = (
-            latest_records(kept.unionByName(updates.drop("tree_bucket")))
-            .withColumn("tree_bucket", _tree_bucket(buckets))
-            .checkpoint()
-        )
+        current = spark.createDataFrame([], schema)
+    # One row per campaign year.
+    known = current.groupBy("campaign_year").agg(F.max("buckets").alias("known"))
+    years = updates.groupBy("campaign_year").agg(F.ceil(F.count(F.lit(1)) / bucket_rows).cast("int").alias("wanted"))
+    buckets = years.join(known, "campaign_year", "left").select("campaign_year", F.coalesce("known", "wanted").alias("buckets"))
+    placed = updates.join(buckets.checkpoint(), "campaign_year").withColumn("tree_bucket", _tree_bucket())
+    kept = current.join(placed.select(*parts).distinct(), parts, "left_semi")
+    both = kept.unionByName(placed)
+    merged = (
+        latest_records(both).join(both.select("campaign_year", "buckets").distinct(), "campaign_year")
+        .withColumn("tree_bucket", _tree_bucket())
+        .checkpoint()
+    )
     (
         merged.repartition(*parts)
         .write.mode("overwrite")
@@ -104,7 +111,7 @@ def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame, bucke
         .partitionBy(*parts)
         .parquet(table_path)
     )
-    return spark.read.parquet(table_path).select(*INJECTION_COLUMNS)
+    return spark.read.schema(schema).parquet(table_path).select(*INJECTION_COLUMNS)
 
 
 CHECKS = ("dbh_missing", "dbh_out_of_range", "date_missing", "date_outside_campaign", "coords_missing")
@@ -125,23 +132,27 @@ def with_check_reasons(df: DataFrame) -> DataFrame:
 
 
 def split_checked_records(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine): records passing every check, and failing ones with reasons."""
-    checked = with_check_reasons(unique_records(df))
-    failing = F.size("reasons") > 0
-    return checked.where(~failing).drop("reasons"), checked.where(failing)
+    """(clean, quarantine): records passing every check, and failing ones with reasons.
 
+    Copies of a record fail or pass together, so each side drops its own.
+    """
+    checked = with_check_reasons(df)
+    failing = F.size("reasons") > 0
+    return unique_records(checked.where(~failing).drop("reasons")), unique_records(checked.where(failing))
 
-def validate_injection_records(spark: SparkSession, source: str) -> DataFrame:
-    """Records breaking a basic value check, one row per record line with its reasons."""
-    _, quarantine = split_checked_records(injections(spark, source))
-    return quarantine.select("file_name", "line_no", "tree_id", "reasons")
 
+def validate_injection_records(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Set aside the records that break a basic value check, one row per record line.
 
-def write_validated_records(spark: SparkSession, source: str, clean_path: str, quarantine_path: str) -> None:
-    """Write passing records to ``clean_path`` and failing ones, with reasons, to ``quarantine_path``."""
+    Writes the failing records with their reasons to ``<out>/quarantine`` and the others to
+    ``<out>/clean`` (``out`` defaults to a new shared folder). Returns the quarantined lines.
+    """
+    out = out or new_folder(spark, "checked-records")
     clean, quarantine = split_checked_records(injections(spark, source))
-    clean.write.mode("overwrite").partitionBy("campaign_year").parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    clean.write.mode("overwrite").partitionBy("campaign_year").parquet(f"{out}/clean")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    written = spark.read.schema(quarantine.schema).parquet(f"{out}/quarantine")
+    return written.select("file_name", "line_no", "tree_id", "reasons")
 
 
 def _tree_years(spark: SparkSession, source: str) -> DataFrame:
@@ -186,6 +197,57 @@ def tree_dose_history(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def trees_due_for_treatment(
+    spark: SparkSession, source: str, year: int | None = None, interval: int = 2
+) -> DataFrame:
+    """Work list for the campaign ``year`` (default: the one after the last): trees whose last
+    treatment is at least ``interval`` years old, with their place and last known diameter.
+
+    The place comes from a tree's newest record, the diameter from the newest record with a
+    valid one. One aggregation finds both.
+    """
+    df = injections(spark, source)
+    planned = F.lit(year) if year is not None else df.agg(F.max("campaign_year") + 1).scalar()
+    place = ["borough_code", "site_type", "civic_no", "street", "park_name", "x_coord", "y_coord"]
+    newest = [F.col(c) for c in ("campaign_year", "received_at", "file_name", "line_no")]
+    per_tree = df.where(F.col("campaign_year") < planned).groupBy("tree_id").agg(
+        F.max(F.struct(*newest, *place)).alias("_r"),
+        F.max(F.when(valid_dbh(), F.struct(*newest, "dbh_cm"))).alias("_d"),
+    )
+    overdue = (planned - interval - F.col("last_year")).cast("int")
+    return (
+        per_tree.select("tree_id", F.col("_r.campaign_year").alias("last_year"), "_r", "_d")
+        .withColumn("years_overdue", overdue)
+        .where("years_overdue >= 0")
+        .select("tree_id", "last_year", "years_overdue", *[F.col("_r")[c].alias(c) for c in place], F.col("_d.dbh_cm").alias("dbh_cm"))
+    )
+
+
+def restated_park_counts(spark: SparkSession, source: str, cut_off_month: int = 1) -> DataFrame:
+    """How late files and corrections changed each campaign's trees per park.
+
+    First figures use the records received before the cut-off, the start of ``cut_off_month``
+    in the year after the campaign (UTC); current figures use all. In each, a tree counts once
+    a year, in the park its newest record names, or in none if that record names none.
+    """
+    cut_off = F.unix_date(F.make_date(F.col("campaign_year") + 1, F.lit(cut_off_month), F.lit(1))).cast("long") * 86_400
+    newest = F.struct("received_at", "file_name", "line_no", "park_name")
+    per_tree = injections(spark, source).groupBy("tree_id", "campaign_year").agg(
+        F.max(F.when(F.unix_micros("received_at") < cut_off * 1_000_000, newest)).alias("first"), F.max(newest).alias("current")
+    )
+    states = F.array(*[
+        F.struct(F.col(state)["park_name"].alias("park_name"), *[F.lit(int(state == s)).alias(f"{s}_trees") for s in ("first", "current")])
+        for state in ("first", "current")
+    ])
+    counted = per_tree.select("campaign_year", F.inline(states)).where(names_park())
+    sums = [F.sum(c).cast("long").alias(c) for c in ("first_trees", "current_trees")]
+    return (
+        counted.groupBy("campaign_year", F.col("park_name").alias("park")).agg(*sums)
+        .withColumn("delta", F.col("current_trees") - F.col("first_trees"))
+        .orderBy("campaign_year", "park")
+    )
+
+
 def retreatment_intervals(spark: SparkSession, source: str) -> DataFrame:
     """For each tree and treated year after its first: the previous year and the gap."""
     w = Window.partitionBy("tree_id").orderBy("campaign_year")
@@ -240,10 +302,8 @@ def delivery_lag_by_borough(spark: SparkSession, source: str) -> DataFrame:
     )
     keys = ["borough_code", "campaign_year"]
     lags = df.select(*keys, (F.unix_seconds("received_at") - F.unix_seconds("injected_on")).alias("lag"))
-    median = lower_median(lags, keys, "lag", LAG_BUCKET_SECONDS, "median_s")
-    longest = lags.groupBy(*keys).agg(F.max("lag").alias("max_s"))
     return (
-        median.join(longest, keys)
+        lower_median(lags, keys, "lag", LAG_BUCKET_SECONDS, "median_s", largest="max_s")
         .select(*keys, "n", F.col("median_s").cast("long"), "max_s")
         .orderBy(*keys)
     )
@@ -435,3 +495,23 @@ FROM (SELECT * FROM {_UNIQUE}
       QUALIFY row_number() OVER (PARTITION BY tree_id, campaign_year
                                  ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1)
 GROUP BY tree_id"""
+
+TREES_DUE_FOR_TREATMENT_SQL = """
+WITH y AS (SELECT max(campaign_year) + 1 AS planned FROM injections),
+r AS (SELECT *, row_number() OVER (PARTITION BY tree_id ORDER BY campaign_year DESC, received_at DESC, file_name DESC, line_no DESC) AS n
+      FROM injections),
+d AS (SELECT tree_id, dbh_cm FROM injections WHERE dbh_cm > 0 AND dbh_cm <= 300
+      QUALIFY row_number() OVER (PARTITION BY tree_id ORDER BY campaign_year DESC, received_at DESC, file_name DESC, line_no DESC) = 1)
+SELECT r.tree_id, campaign_year AS last_year, planned - 2 - campaign_year AS years_overdue, borough_code, site_type,
+       civic_no, street, park_name, x_coord, y_coord, d.dbh_cm
+FROM r CROSS JOIN y LEFT JOIN d ON d.tree_id = r.tree_id WHERE n = 1 AND campaign_year <= planned - 2"""
+
+RESTATED_PARK_COUNTS_SQL = """
+WITH r AS (SELECT *, received_at < make_timestamptz(campaign_year + 1, 1, 1, 0, 0, 0, 'UTC') AS early FROM injections),
+a AS (SELECT campaign_year, park_name, 1 AS f, 0 AS c FROM r WHERE early
+      QUALIFY row_number() OVER (PARTITION BY tree_id, campaign_year ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1
+      UNION ALL
+      SELECT campaign_year, park_name, 0, 1 FROM r
+      QUALIFY row_number() OVER (PARTITION BY tree_id, campaign_year ORDER BY received_at DESC, file_name DESC, line_no DESC) = 1)
+SELECT campaign_year, park_name AS park, sum(f)::BIGINT AS first_trees, sum(c)::BIGINT AS current_trees, (sum(c) - sum(f))::BIGINT AS delta
+FROM a WHERE park_name <> '' GROUP BY ALL ORDER BY campaign_year, park"""

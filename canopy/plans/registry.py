@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from canopy.functions.keys import folded_name, names_park
 from canopy.operators.components import connected_components
 from canopy.operators.editlinks import one_edit_links
-from canopy.sources.tables import injections, parks
+from canopy.sources.tables import injections, park_estimates, parks
 
 DEFAULT_YEAR = 2016
 
@@ -153,6 +153,29 @@ def park_treatment_density(spark: SparkSession, source: str, year: int = DEFAULT
     )
 
 
+def park_treatment_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Per registered park and campaign year: distinct treated trees against the park's estimate.
+
+    Parks without treatment are included, retired ones too. A name that is registered twice
+    gives each of its parks the same trees. The years are one short array, added to every park.
+    """
+    records = injections(spark, source).select("campaign_year", "park_name", "tree_id")
+    trees = records.where(names_park()).groupBy("park_name", "campaign_year").agg(F.count_distinct("tree_id").alias("trees"))
+    years = records.agg(F.collect_set("campaign_year")).scalar()
+    every = parks(spark, source).select("park_id", "park_name", F.explode(years).alias("campaign_year"))
+    estimate = F.col("ash_trees_estimated")
+    return (
+        every.join(trees, ["park_name", "campaign_year"], "left")
+        .join(park_estimates(spark, source), "park_id", "left")
+        .withColumn("trees", F.coalesce("trees", F.lit(0).cast("long")))
+        .select(
+            "park_id", "campaign_year", "park_name", "trees", "ash_trees_estimated",
+            F.when(estimate > 0, F.col("trees") / estimate).alias("coverage"),
+        )
+        .orderBy("park_id", "campaign_year")
+    )
+
+
 def park_registry_enrich(spark: SparkSession, source: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Each park-naming record line of a year with its registered park id and borough.
 
@@ -294,3 +317,12 @@ FROM (SELECT DISTINCT file_name, line_no, tree_id, park_name FROM injections
 LEFT JOIN (SELECT park_name, park_id, borough_code FROM parks
            QUALIFY row_number() OVER (PARTITION BY park_name ORDER BY park_id) = 1) r
   ON i.park_name = r.park_name"""
+
+PARK_TREATMENT_COVERAGE_SQL = """
+SELECT p.park_id, y.campaign_year, p.park_name, coalesce(t.trees, 0) AS trees, e.ash_trees_estimated,
+       CASE WHEN e.ash_trees_estimated > 0 THEN coalesce(t.trees, 0) / e.ash_trees_estimated END AS coverage
+FROM parks p CROSS JOIN (SELECT DISTINCT campaign_year FROM injections) y
+LEFT JOIN (SELECT park_name, campaign_year, count(DISTINCT tree_id) AS trees FROM injections WHERE park_name <> '' GROUP BY ALL) t
+  ON t.park_name = p.park_name AND t.campaign_year = y.campaign_year
+LEFT JOIN park_estimates e ON e.park_id = p.park_id
+ORDER BY p.park_id, y.campaign_year"""

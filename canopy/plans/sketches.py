@@ -1,7 +1,7 @@
 """Approximate aggregates: distinct counts, percentiles and heavy hitters within stated errors.
 
 Each uses a mergeable, bounded-size summary per group (HyperLogLog++, a quantile
-summary, or partial counts), so the work is spread over partitions and the state per
+summary, or frequent items), so the work is spread over partitions and the state per
 group does not grow with the rows.
 """
 
@@ -59,18 +59,22 @@ def approx_dbh_percentiles(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def approx_top_parks(spark: SparkSession, source: str, support: float = 0.01, slack: float = 0.25) -> DataFrame:
+def approx_top_parks(
+    spark: SparkSession, source: str, support: float = 0.01, slack: float = 0.25, tracked: int = 10_000
+) -> DataFrame:
     """Heavy-hitter parks over all years: every park with at least ``support`` of the
-    park-naming rows, and none below ``support * (1 - slack)``, with their counts.
+    park-naming rows, and none below ``support * (1 - slack)``, with their estimated counts.
 
-    The per-park counts come from a partial (map-side) aggregation: each partition emits
-    one row per park it holds and the shuffle moves only those, so the summary per task
-    is bounded by the number of distinct names, not by the rows, and a park holding a
-    third of the rows costs one row per partition. The counts are exact, which is within
-    any stated error. The total is a scalar subquery, computed once and used in the filter.
+    One frequent-items sketch of at most ``tracked`` names per task finds them, so memory does
+    not grow with the rows or the names. A count is off by at most 3.5 / ``tracked`` of all rows.
     """
-    rows = injections(spark, source).where(names_park()).select("park_name")
-    counts = rows.groupBy(F.col("park_name").alias("park")).agg(F.count(F.lit(1)).alias("count_est"))
-    total = counts.agg(F.sum("count_est")).scalar()
-    cut = support * (1 - slack / 2)
-    return counts.where(F.col("count_est") >= total * F.lit(cut)).orderBy(F.desc("count_est"), "park")
+    found = int(1 / (support * (1 - slack))) + 1  # no more parks can be that frequent
+    summary = injections(spark, source).where(names_park()).agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(park_name, {found}, {tracked})").alias("top")
+    )
+    return (
+        summary.select("n", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= F.col("n") * F.lit(support * (1 - slack / 2)))
+        .select(F.col("t.item").alias("park"), F.col("t.count").alias("count_est"))
+        .orderBy(F.desc("count_est"), "park")
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings that matter at scale: adaptive execution re-plans joins and coalesces small
@@ -35,10 +37,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     machine-local fallback would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    folder = sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared location"
         )
-    spark.sparkContext.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
     return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder name under the shared folder that no other run uses, for a job's own tables."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("injections", "parks", "boroughs", "delivery_lines", "deliveries")
+TABLES = ("injections", "parks", "park_estimates", "boroughs", "delivery_lines", "deliveries")
 
 # Columns of the loaded treatment records, in table order.
 INJECTION_COLUMNS = (
@@ -31,6 +31,10 @@ def parks(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "parks")
 
 
+def park_estimates(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "park_estimates")
+
+
 def boroughs(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "boroughs")
 

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("injections", "parks", "boroughs", "delivery_lines", "deliveries")
+TABLES = ("injections", "parks", "park_estimates", "boroughs", "delivery_lines", "deliveries")
 
 
 def data_dir(scale: str) -> str:

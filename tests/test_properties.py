@@ -54,7 +54,7 @@ def _all_table_jobs():
 
     from canopy.plans import deliveries, records, registry, sketches
 
-    skip = {"write_validated_records", "write_quarantine", "merge_latest", "split_checked_records", "split_delivery_lines"}
+    skip = {"merge_latest", "split_checked_records", "split_delivery_lines"}
     jobs = []
     for module in (park_counts, records, sketches, registry, deliveries):
         for name, fn in inspect.getmembers(module, inspect.isfunction):

@@ -43,6 +43,9 @@ CASES = [
     (records.dbh_stats_by_park, records.DBH_STATS_BY_PARK_SQL),
     (records.dose_per_cm_by_product, records.DOSE_PER_CM_BY_PRODUCT_SQL),
     (records.species_mix_by_borough, records.SPECIES_MIX_BY_BOROUGH_SQL),
+    (records.trees_due_for_treatment, records.TREES_DUE_FOR_TREATMENT_SQL),
+    (records.restated_park_counts, records.RESTATED_PARK_COUNTS_SQL),
+    (registry.park_treatment_coverage, registry.PARK_TREATMENT_COVERAGE_SQL),
     (registry.unregistered_park_names, registry.UNREGISTERED_PARK_NAMES_SQL),
     (registry.registered_parks_without_treatment, registry.REGISTERED_PARKS_WITHOUT_TREATMENT_SQL),
     (registry.park_treatment_density, registry.PARK_TREATMENT_DENSITY_SQL),

@@ -24,20 +24,20 @@ def test_park_counts_report_is_written_in_order(spark, scratch):
 
 def test_validated_records_split_clean_and_quarantine(spark, scratch):
     folder = data_dir("sf0.01")
-    clean, bad = os.path.join(scratch, "clean"), os.path.join(scratch, "bad")
-    records.write_validated_records(spark, folder, clean, bad)
+    clean, bad = os.path.join(scratch, "clean"), os.path.join(scratch, "quarantine")
+    returned = records.validate_injection_records(spark, folder, scratch)
     n_clean = spark.read.parquet(clean).count()
     q = spark.read.parquet(bad)
     assert q.where(F.size("reasons") == 0).count() == 0
     distinct_lines = injections(spark, folder).select("file_name", "line_no").distinct().count()
     assert n_clean + q.count() == distinct_lines
-    assert q.count() == records.validate_injection_records(spark, folder).count()
+    assert q.count() == returned.count()
 
 
 def test_quarantine_tables_cover_all_data_lines(spark, scratch):
     folder = data_dir("sf0.01")
-    good, bad = os.path.join(scratch, "good"), os.path.join(scratch, "bad")
-    deliveries.write_quarantine(spark, folder, good, bad)
+    good, bad = os.path.join(scratch, "good"), os.path.join(scratch, "quarantine")
+    deliveries.quarantine_malformed_lines(spark, folder, scratch)
     parsed = deliveries.parse_delivery_lines(spark, folder)
     assert spark.read.parquet(good).count() + spark.read.parquet(bad).count() == parsed.count()
     assert spark.read.parquet(bad).count() == parsed.where("malformed").count()
@@ -64,13 +64,17 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     folder = data_dir("sf0.01")
     table = os.path.join(scratch, "current")
     rows = injections(spark, folder)
-    records.merge_latest(spark, table, rows.where(F.col("campaign_year") != 2016), buckets=8)
-    before = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(table, "*", "*", "*.parquet"))}
+    records.merge_latest(spark, table, rows.where(F.col("campaign_year") != 2016), bucket_rows=100)
+    before = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(table, "*", "*", "*", "*.parquet"))}
     one_tree = rows.where(F.col("campaign_year") == 2015).limit(1)
-    bucket_of = records._tree_bucket(8)
-    year, bucket = one_tree.select("campaign_year", bucket_of).first()
-    records.merge_latest(spark, table, one_tree, buckets=8)
-    after = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(table, "*", "*", "*.parquet"))}
+    count = spark.read.parquet(table).where("campaign_year = 2015").select("buckets").first()[0]
+    year, bucket = one_tree.select("campaign_year", F.pmod(F.xxhash64("tree_id"), F.lit(count))).first()
+    assert count > 1
+    # Another wish for the size of buckets moves no key.
+    records.merge_latest(spark, table, one_tree, bucket_rows=7)
+    current = spark.read.parquet(table)
+    assert current.select("tree_id", "campaign_year").distinct().count() == current.count()
+    after = {p: os.path.getmtime(p) for p in glob.glob(os.path.join(table, "*", "*", "*", "*.parquet"))}
     changed = {os.path.relpath(os.path.dirname(p), table) for p in set(after) ^ set(before)}
     changed |= {os.path.relpath(os.path.dirname(p), table) for p in after if p in before and after[p] != before[p]}
-    assert changed == {f"campaign_year={year}/tree_bucket={bucket}"}
+    assert changed == {f"campaign_year={year}/buckets={count}/tree_bucket={bucket}"}
