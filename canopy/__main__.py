@@ -13,12 +13,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from canopy.plans import deliveries, park_counts, records, registry, sketches
+from canopy.plans import csv_jobs, deliveries, park_counts, records, registry, sketches
 from canopy.session import build_session
 from canopy.streaming import parks as stream_parks
 from canopy.streaming import weekly as stream_weekly
 
-MODULES = (park_counts, records, sketches, registry, deliveries, stream_parks, stream_weekly)
+MODULES = (park_counts, records, sketches, registry, deliveries, csv_jobs, stream_parks, stream_weekly)
 
 
 def jobs() -> dict:

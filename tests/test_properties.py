@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from canopy.operators import keyed
 from canopy.plans import park_counts
+from canopy.sources.tables import injections
 from tests.conftest import data_dir
 
 # Keys drawn from a small alphabet so that repeats, case variants, accents, blanks and
@@ -80,8 +81,10 @@ def test_no_pair_joins_and_python_only_for_folding(spark):
 def test_record_dedup_is_hash_aggregated(spark):
     from canopy.plans import records
 
-    for fn in (records.dedup_injections, records.validate_injection_records, records.late_arrivals):
-        plan = _plan(fn(spark, data_dir("sf0.01")))
+    folder = data_dir("sf0.01")
+    failing = records.split_checked_records(injections(spark, folder))[1]
+    for found in (records.dedup_injections(spark, folder), failing, records.late_arrivals(spark, folder)):
+        plan = _plan(found)
         assert "SortAggregate" not in plan and "HashAggregate" in plan
 
 
