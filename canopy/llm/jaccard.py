@@ -5,8 +5,8 @@ few of each, whatever total order the tokens are put in. So candidates can be re
 such a prefix token in every one of several orders.
 
 1. Every text becomes its set of shingle hashes. Equal sets are one node from here on.
-2. The first order is applied to the whole corpus. Tokens seen often in one task come last in it,
-   so that prefixes hold rare tokens. Sets are paired by shared prefix tokens, and pairs whose
+2. The first order is applied to the whole corpus. Tokens that one task sees twice come last in
+   it, so that prefixes hold rare tokens. Sets are paired by shared prefix tokens, and pairs whose
    number of shared prefix tokens rules out the similarity are dropped.
 3. What is left falls into small families. A family's texts meet in one task, or in pairs of
    blocks if it is large. There the other orders are applied, their filters intersected, and the
@@ -30,8 +30,7 @@ from canopy.operators.components import connected_components
 
 ORDERS = 3  # token orders, the corpus-wide one included
 _SLOT_BITS = 26  # frequent tokens are marked in a bitmap of this many bits: 8 MB at any size
-_COUNTED = 8_000_000  # shingles counted at a time to find frequent ones
-_FREQUENT = 2
+_COUNTED = 8_000_000  # shingles looked through at a time for those that several texts share
 _SMALL = 64  # sets sharing a token that are paired one by one; more are joined through one of them
 _BLOCK = 2048  # sets of a family compared in one task
 
@@ -57,15 +56,17 @@ def _slots(tokens: np.ndarray) -> np.ndarray:
 
 def _describe(docs: DataFrame, shingle: int) -> DataFrame:
     """``(doc_id, n_shingles, set_id)`` of every document, and rows with ``slot`` for tokens
-    that were frequent in one task."""
+    that several texts of one task share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: list[np.ndarray] = []
         count = 0
 
         def frequent() -> pa.RecordBatch:
-            values, times = np.unique(np.concatenate(seen or [np.zeros(0, np.uint64)]), return_counts=True)
-            slots = np.unique(_slots(values[times >= _FREQUENT]))
+            joined = np.concatenate([np.zeros(0, np.uint64), *seen])
+            seen.clear()
+            joined.sort()
+            slots = np.unique(_slots(joined[1:][joined[1:] == joined[:-1]]))
             none = pa.nulls(len(slots), pa.int64())
             return pa.RecordBatch.from_arrays([none, none, none, pa.array(slots)], names)
 
@@ -82,7 +83,7 @@ def _describe(docs: DataFrame, shingle: int) -> DataFrame:
                 count += int(sizes.sum())
                 if count > _COUNTED:
                     yield frequent()
-                    seen, count = [], 0
+                    count = 0
         yield frequent()
 
     return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, slot long")

@@ -34,7 +34,7 @@ class WordTokenizer:
 
     _open: dict[str, "WordTokenizer"] = {}
 
-    def __init__(self, path: str, most_words: int = 700_000):
+    def __init__(self, path: str, most_words: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -85,11 +85,12 @@ class WordTokenizer:
                 parts = _TAIL.fullmatch(word)
                 body, tail = parts.groups() if parts else (word, "")
                 rest.setdefault(body, []).append((i, tail))
-        texts = list(rest)
-        for text, found in zip(texts, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            own = found.ids
-            for i, tail in rest[text]:
-                ids[i] = own + self._tail(tail)
+        texts = iter(rest)
+        while some := [*islice(texts, 2000)]:  # encodings are large while they last
+            for text, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                own = found.ids
+                for i, tail in rest[text]:
+                    ids[i] = own + self._tail(tail)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
@@ -126,7 +127,7 @@ class WordTokenizer:
         return ids, offsets
 
 
-def batches_of_text(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 8 << 20):
+def batches_of_text(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 2 << 20):
     """Cut a batch so that each part holds about ``most_bytes`` of text, at least one row."""
     sizes = np.array(pc.fill_null(pc.binary_length(batch.column(column)), 0)).astype(np.int64)
     ends = np.cumsum(sizes)
