@@ -18,9 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORD_BPE = "word_bpe_49k.json"
-# Pieces of lower-case ASCII text under this tokenizer's split pattern.
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
-_TAIL = re.compile(r"([^']*[^\W_])([.,;:!?|#$%&*]+)")
+# Words of ASCII characters and Latin letters, and the pieces this tokenizer's split pattern cuts
+# them into once they are lower-cased.
+_LATIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+_PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 
 
 def tokenizer_path(name: str = WORD_BPE) -> str:
@@ -34,12 +35,15 @@ class WordTokenizer:
 
     _open: dict[str, "WordTokenizer"] = {}
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    def __init__(self, path: str, most_words: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
+        # The model sees other letters as the characters that stand for their bytes.
+        letters = [chr(c) for c in range(0xDF, 0x100) if _PIECES.fullmatch(chr(c)) and chr(c) != "÷"]
+        self.shown = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
         self._forget()
 
     @classmethod
@@ -52,45 +56,30 @@ class WordTokenizer:
     def _forget(self) -> None:
         self.known: dict[bytes, int] = defaultdict(count().__next__)  # numbers new words as they come
         self.pieces: dict[str, list[int]] = {}
-        self.tails: dict[str, list[int]] = {"": []}
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint16)
 
-    def _ascii(self, word: str) -> list[int]:
-        """A word of ASCII text: the model sees its pieces unchanged once they are lower-cased."""
-        out: list[int] = []
-        for piece in _PIECES.findall(word.lower()):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                ids = self.pieces[piece] = [t.id for t in self.tokenizer.model.tokenize(piece)]
-            out += ids
-        return out
-
-    def _tail(self, marks: str) -> list[int]:
-        ids = self.tails.get(marks)
-        if ids is None:
-            ids = self.tails[marks] = self._ascii(marks)
-        return ids
-
     def _learn(self, words: list[bytes]) -> None:
-        ids: list[list[int] | None] = [None] * len(words)
-        rest: dict[str, list[tuple[int, str]]] = {}
-        for i, raw in enumerate(words):
+        ids: list[list[int]] = []
+        rest: dict[int, str] = {}
+        known, tokenize = self.pieces, self.tokenizer.model.tokenize
+        for raw in words:
             word = raw.decode()
-            if "<|" in word:  # may hold a special token, which only the whole tokenizer knows
-                rest.setdefault(word, []).append((i, ""))
-            elif word.isascii() and word.isprintable():
-                ids[i] = self._ascii(word)
-            else:  # punctuation after a letter or digit is a piece of its own
-                parts = _TAIL.fullmatch(word)
-                body, tail = parts.groups() if parts else (word, "")
-                rest.setdefault(body, []).append((i, tail))
-        texts = iter(rest)
+            found: list[int] = []
+            if _LATIN.fullmatch(word) and "<|" not in word:
+                for piece in _PIECES.findall(word.lower()):
+                    own = known.get(piece)
+                    if own is None:
+                        own = known[piece] = [t.id for t in tokenize(piece.translate(self.shown))]
+                    found += own
+            else:  # other scripts, and what may hold a special token
+                rest[len(ids)] = word
+            ids.append(found)
+        texts = iter(rest.items())
         while some := [*islice(texts, 2000)]:  # encodings are large while they last
-            for text, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                own = found.ids
-                for i, tail in rest[text]:
-                    ids[i] = own + self._tail(tail)
+            places, values = zip(*some)
+            for place, found in zip(places, self.tokenizer.encode_batch_fast(values, add_special_tokens=False)):
+                ids[place] = found.ids
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
