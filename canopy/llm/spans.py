@@ -161,7 +161,7 @@ def repeated_windows(texts: DataFrame, window: int = 35, longest: int = _LONGEST
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
         for batch in batches:
-            for part in batches_of_text(batch, most_bytes=8 << 20):
+            for part in batches_of_text(batch, most_bytes=4 << 20):
                 names = part.column("text_id").to_pylist()
                 new = []
                 for name in names:
