@@ -37,7 +37,7 @@ def _checksum(data: bytes) -> int:
 class TokenFileWriter:
     """Writes one file to an open stream, document by document."""
 
-    def __init__(self, stream, level: int = 3):
+    def __init__(self, stream, level: int = 1):
         import zstandard
 
         self.stream, self.frames, self.keys = stream, [], []
@@ -111,7 +111,7 @@ def write_token_files(
 
         task = TaskContext.get()
         path = f"{folder}/tokens-{task.partitionId():06d}-{task.taskAttemptId()}.zst"
-        encoder, stream, total = WordTokenizer.shared(tokenizer), None, 0
+        encoder, stream, total = WordTokenizer.shared(tokenizer, most_words=700_000), None, 0
         for batch in batches:
             for part in batches_of_text(batch):
                 if stream is None:

@@ -47,10 +47,11 @@ class WordTokenizer:
         self._forget()
 
     @classmethod
-    def shared(cls, path: str) -> "WordTokenizer":
+    def shared(cls, path: str, most_words: int = 400_000) -> "WordTokenizer":
         """The process's tokenizer for this file, so tasks share its known words."""
         if path not in cls._open:
             cls._open[path] = cls(path)
+        cls._open[path].most_words = most_words
         return cls._open[path]
 
     def _forget(self) -> None:
