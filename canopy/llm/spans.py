@@ -45,7 +45,7 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
 
 def segments(texts: pa.Array, names: np.ndarray, window: int) -> pa.RecordBatch:
     """``(anchor, text_id, start, windows)``: each text's windows, cut where the anchor changes.
-    ``windows`` has four bytes of hash for each window from ``start`` on."""
+    ``windows`` has the eight bytes of hash of each window from ``start`` on."""
     words = Words(texts)
     hashes = words.windows(window)
     inside = np.zeros(len(hashes) + 1, bool)
@@ -59,8 +59,8 @@ def segments(texts: pa.Array, names: np.ndarray, window: int) -> pa.RecordBatch:
     anchors = _least(phrases, window - min(_PHRASE, window) + 1)[places]
     text = np.searchsorted(words.offsets, places, "right") - 1
     cuts = np.flatnonzero(np.concatenate([[True], (anchors[1:] != anchors[:-1]) | (text[1:] != text[:-1])]))
-    ends = np.append(cuts, len(places)).astype(np.int32) * 4
-    data = (hashes[places] >> np.uint64(32)).astype("<u4")
+    ends = np.append(cuts, len(places)).astype(np.int32) * 8
+    data = hashes[places].astype("<u8")
     packed = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
     return pa.RecordBatch.from_arrays([
         pa.array(phrases[anchors[cuts]].view(np.int64)), pa.array(names[text[cuts]]),
@@ -79,11 +79,11 @@ def settle(found: pa.RecordBatch) -> pa.RecordBatch:
     if not len(anchor):
         return found
     packed = found.column("windows")
-    bounds = np.frombuffer(packed.buffers()[1], np.int32)[: len(packed) + 1] // 4
+    bounds = np.frombuffer(packed.buffers()[1], np.int32)[: len(packed) + 1] // 8
     lengths = np.diff(bounds)
     place = np.arange(bounds[-1]) - np.repeat(bounds[:-1], lengths)
-    values = mix(np.frombuffer(packed.buffers()[2], "<u4").astype(np.uint64) + (place.astype(np.uint64) << np.uint64(32)))
-    content = np.add.reduceat(values, bounds[:-1]) ^ mix(anchor.view(np.uint64))
+    values = mix(np.frombuffer(packed.buffers()[2], "<u8") + mix(place.astype(np.uint64)))
+    content = np.add.reduceat(values, bounds[:-1])  # equal windows have equal anchors
     _, first, which, times = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
     alike = np.flatnonzero(times[which] > 1)
     if not len(alike):
@@ -125,20 +125,25 @@ def match_block(table: pa.Table) -> pa.RecordBatch:
     if packed is None:
         return _factors(*[np.zeros(0, np.int64)] * 3)
     packed = pa.concat_arrays(packed.chunks) if isinstance(packed, pa.ChunkedArray) else packed
-    bounds = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset: packed.offset + len(packed) + 1] // 4
-    windows = np.frombuffer(packed.buffers()[2], "<u4")[bounds[0]: bounds[-1]].astype(np.int64)
+    bounds = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset: packed.offset + len(packed) + 1] // 8
+    windows = np.frombuffer(packed.buffers()[2], "<u8")[bounds[0]: bounds[-1]]
     lengths = np.diff(bounds)
     row = np.repeat(use, lengths)
     place = start[row] + np.arange(len(row)) - np.repeat(bounds[:-1] - bounds[0], lengths)
-    _, which, times = np.unique(run[row] << 32 | windows, return_inverse=True, return_counts=True)
     apart = long[run[row]]
-    found = np.flatnonzero((times[which] > 1) & ~apart)
+    closed = np.flatnonzero(~apart)
+    # Runs ascend, and a stable sort keeps them so among equal hashes.
+    closed = closed[np.argsort(windows[closed], kind="stable")]
+    equal = np.flatnonzero((windows[closed[1:]] == windows[closed[:-1]]) & (run[row[closed[1:]]] == run[row[closed[:-1]]]))
+    repeats = np.zeros(len(row), bool)
+    repeats[closed[equal]] = repeats[closed[equal + 1]] = True
+    found = np.flatnonzero(repeats)
     ends = np.flatnonzero(np.concatenate([
         (row[found][1:] != row[found][:-1]) | (place[found][1:] != place[found][:-1] + 1), [True] * bool(len(found)),
     ]))
     firsts = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64)[: len(ends)]
     open_ = np.flatnonzero(apart)
-    keys = mix(anchor[row[open_]].view(np.uint64) ^ mix(windows[open_].view(np.uint64))).view(np.int64)
+    keys = windows[open_].view(np.int64)
     return _factors(
         np.concatenate([text[row[found[firsts]]], text[row[open_]]]),
         np.concatenate([place[found[firsts]], place[open_]]),

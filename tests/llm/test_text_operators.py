@@ -93,6 +93,15 @@ def test_repeated_passages_equal_all_windows(spark, window, longest, clashing):
     assert sorted(map(tuple, found.select("doc_id", "kept_text", "n_words", "n_removed").collect()), key=order) == cut(rows, window)
 
 
+def test_passages_around_a_common_footer_are_not_taken_for_repeats():
+    rng = random.Random(11)
+    footer = " ".join(f"footer{i}" for i in range(30))
+    texts = [" ".join(f"w{rng.getrandbits(60)}" for _ in range(20)) for _ in range(40_000)]
+    texts = pa.array([f"{a} {footer} {b}" for a, b in zip(texts[::2], texts[1::2])])
+    found = pa.Table.from_batches([spans.segments(texts, np.arange(len(texts)), 35)]).sort_by("anchor")
+    assert spans.match_block(found).num_rows == 0
+
+
 def test_fingerprints_estimate_similarity_and_keep_the_order(spark):
     rows = corpus()
     found = fingerprints.compare_with_edits(table(spark, rows, clashing=True)).collect()
