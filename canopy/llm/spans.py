@@ -179,6 +179,8 @@ def repeated_windows(texts: DataFrame, window: int = 35, longest: int = _LONGEST
         for table in sorted_runs(batches, ["anchor"], longest):
             known = pc.less(table.column("start"), 0)
             yield settled(table.filter(known))
+            if continues(table) and known[0].as_py():  # the row that was matched before goes with the settled ones
+                table = table.replace_schema_metadata({k: v for k, v in table.schema.metadata.items() if k != b"continues"})
             table = table.filter(pc.invert(known))
             if table.num_rows:
                 yield match_block(table)

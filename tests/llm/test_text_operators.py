@@ -93,6 +93,24 @@ def test_repeated_passages_equal_all_windows(spark, window, longest, clashing):
     assert sorted(map(tuple, found.select("doc_id", "kept_text", "n_words", "n_removed").collect()), key=order) == cut(rows, window)
 
 
+def test_repeats_are_found_next_to_a_long_run_of_settled_segments(spark):
+    rng = random.Random(12)
+    texts = [2 * " ".join(f"w{rng.getrandbits(60)} " for _ in range(150)) for _ in range(40)]
+    for _ in range(300):
+        shared = " ".join(f"w{rng.getrandbits(60)}" for _ in range(36))
+        texts += [f"{rng.getrandbits(60)} {shared} {rng.getrandbits(60)}" for _ in range(2)]
+    rows = [(i, t, "en", "web", 0) for i, t in enumerate(texts)]
+    rng.shuffle(rows)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "5")
+    try:
+        found = spans.remove_repeats(table(spark, rows), 35, longest=4).select("doc_id", "kept_text", "n_words", "n_removed").collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(map(tuple, found), key=order) == cut(rows, 35)
+
+
 def test_passages_around_a_common_footer_are_not_taken_for_repeats():
     rng = random.Random(11)
     footer = " ".join(f"footer{i}" for i in range(30))
