@@ -18,34 +18,131 @@ from pyspark.sql import functions as F
 from canopy.llm.hashing import Words
 from canopy.llm.tokens import batches_of_text
 
-# Notices by which works name their licence, by SPDX identifier where there is one.
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_GNU = {
+    "GPL-2.0": ("General Public License", "2", "2, June 1991"), "GPL-3.0": ("General Public License", "3", "3, 29 June 2007"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1", "2.1, February 1999"),
+    "LGPL-3.0": ("Lesser General Public License", "3", "3, 29 June 2007"),
+    "AGPL-3.0": ("Affero General Public License", "3", "3, 19 November 2007"),
+}
+_GNU_HEADER = (
+    "{} is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by "
+    "the Free Software Foundation"
+)
+_MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal {} the Software without restriction, including without "
+    "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+    "Software"
+)
+# Identifiers that files name in a tag.
+_TAGS = (
+    "0BSD AFL-3.0 AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later Apache-2.0 Artistic-2.0 BSD-2-Clause BSD-3-Clause BSD-4-Clause "
+    "BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0 CDDL-1.0 ECL-2.0 EPL-1.0 EPL-2.0 EUPL-1.2 GPL-2.0 GPL-2.0-only "
+    "GPL-2.0-or-later GPL-3.0 GPL-3.0-only GPL-3.0-or-later ISC LGPL-2.1 LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 "
+    "LGPL-3.0-only LGPL-3.0-or-later MIT MIT-0 MPL-1.1 MPL-2.0 MS-PL NCSA OFL-1.1 PostgreSQL Python-2.0 Unlicense WTFPL Zlib"
+).split()
+
+# Notices by which works name their licence, and how licence texts begin, by SPDX identifier
+# where there is one.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 header": (
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at"
     ),
+    "Apache-2.0 text": "Apache License Version 2.0, January 2004",
     "MIT": "Released under the MIT License.",
-    "MIT text": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-        "Software"
+    "MIT line": "Licensed under the MIT License.",
+    "MIT text": _MIT.format("in"),
+    "MIT-0 text": (
+        _MIT.format("in") + ", and to permit persons to whom the Software is furnished to do so. THE SOFTWARE IS PROVIDED \"AS IS\""
     ),
+    "NCSA text": _MIT.format("with"),
     "BSD": "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation"
+    "BSD text": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met"
+    ),
+    "BSD-3-Clause text": (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission."
+    ),
+    "BSD-4-Clause text": (
+        "All advertising materials mentioning features or use of this software must display the following acknowledgement"
+    ),
+    "ISC text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+    ),
+    "0BSD text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."
+    ),
+    "HPND text": (
+        "Permission to use, copy, modify, and distribute this software and its documentation for any purpose and without "
+        "fee is hereby granted, provided that the above copyright notice appear in all copies and that both that "
+        "copyright notice and this permission notice appear in supporting documentation"
+    ),
+    "PostgreSQL text": (
+        "Permission to use, copy, modify, and distribute this software and its documentation for any purpose, without "
+        "fee, and without a written agreement is hereby granted, provided that the above copyright notice and this "
+        "paragraph and the following two paragraphs appear in all copies."
+    ),
+    "Unlicense text": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means."
+    ),
+    "Zlib text": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software."
+    ),
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "BSL-1.0 text": (
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+        "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, "
+        "execute, and transmit the Software"
+    ),
+    **{name: f"This work is licensed under the GNU {title}, version {v}." for name, (title, v, _) in _GNU.items()},
+    **{f"{name} text": f"GNU {title} Version {dated}" for name, (title, _, dated) in _GNU.items()},
+    "GPL header": _GNU_HEADER.format("This program", "General Public"),
+    "LGPL header": _GNU_HEADER.format("This library", "Lesser General Public"),
+    "LGPL program header": _GNU_HEADER.format("This program", "Lesser General Public"),
+    "LGPL-2.0 header": _GNU_HEADER.format("This library", "Library General Public"),
+    "AGPL header": _GNU_HEADER.format("This program", "Affero General Public"),
+    "GFDL header": (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        "Documentation License"
     ),
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0 text": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "MPL-1.1 header": (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not "
+        "use this file except in compliance with the License."
+    ),
+    "CDDL header": (
+        "The contents of this file are subject to the terms of the Common Development and Distribution License (the "
+        "\"License\"). You may not use this file except in compliance with the License."
+    ),
+    "EPL-1.0 header": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "v1.0 which accompanies this distribution"
+    ),
+    "EPL-2.0 header": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0 which is available at"
+    ),
+    "OFL-1.1": "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    "Perl": "you can redistribute it and/or modify it under the same terms as Perl itself",
+    **{f"CC-{c}-{v}": f"Licensed under CC {c} {v}." for v in ("4.0", "3.0") for c in _CREATIVE_COMMONS},
+    **{
+        f"CC-{c}-{v} text": f"This work is licensed under a Creative Commons {name} {v} {area} License."
+        for v, area in (("4.0", "International"), ("3.0", "Unported")) for c, name in _CREATIVE_COMMONS.items()
+    },
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related rights to this work.",
+    **{f"{name} tag": f"SPDX-License-Identifier: {name}" for name in _TAGS},
     "reserved": "All rights reserved.",
 }
 

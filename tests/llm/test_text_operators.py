@@ -150,6 +150,30 @@ def test_licence_notices_are_found_over_lines_and_with_changes(spark):
     assert found == {0: [("GPL-3.0", 1)], 1: [("reserved", 0)], 2: [("reserved", 0), ("CC-BY-NC-4.0", 3)], 3: [], 4: [], 5: [], 6: [("Apache-2.0", 0)]}
 
 
+def test_common_licence_texts_are_named(spark):
+    gnu = "{} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; either"
+    texts = {
+        "BSD text": "Redistribution and use in source and binary forms, with or without\n modification, are permitted provided that the following conditions are met:",
+        "BSD-3-Clause text": "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+        "ISC text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Unlicense text": "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+        "GPL header": gnu.format("This program", "General Public"),
+        "LGPL header": gnu.format("This library", "Lesser General Public"),
+        "LGPL program header": gnu.format("This program", "Lesser General Public"),
+        "AGPL header": gnu.format("This program", "Affero General Public"),
+        "CC-BY-SA-4.0 text": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "GPL-2.0-or-later tag": "// SPDX-License-Identifier: GPL-2.0-or-later",
+    }
+    docs = table(spark, [(i, f"Some file. {t} More of it.", "en", "web", 0) for i, t in enumerate(texts.values())])
+    found = {r.doc_id: [n.licence for n in r.notices] for r in licences.scan_licences(docs).collect()}
+    assert found == {i: [name] for i, name in enumerate(texts)}
+
+
+def test_every_template_is_found_as_itself():
+    found = licences.Scanner(licences.TEMPLATES, 0.8).find(pa.array(list(licences.TEMPLATES.values())))
+    assert [[n[:2] for n in f] for f in found] == [[(name, 1.0)] for name in licences.TEMPLATES]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = table(spark, [])
     for result in (
