@@ -128,8 +128,10 @@ def fit(
     """Train on a bounded sample of labelled documents outside fold 0.
 
     At most ``most`` documents, an even draw by a hash of the key, half of each label where
-    there are enough; whole texts, as many of the draw as hold ``most_bytes`` together. Labels
-    that are null do not count, and a key with several labels takes the least.
+    there are enough; whole texts, as many of the draw as fit into ``most_bytes`` together. A
+    text that does not fit is passed over, and one that would take more than a 64th of the room
+    waits until the others are in. Labels that are null do not count, and a key with several
+    labels takes the least.
     """
     known = labels.where(F.col(label).isNotNull() & (fold(key) != 0)).groupBy(key).agg(F.min(label).alias("label"))
     drawn = known.where("label = 0").orderBy(F.xxhash64(key), key).limit(most // 2).unionByName(
@@ -141,11 +143,13 @@ def fit(
         .select("text", "label", F.xxhash64(key).alias("draw"), F.octet_length("text").alias("size"))
     )
     rows, total = [], 0
-    for row in sample.orderBy("draw", "text").toLocalIterator():
-        total += row.size
-        if rows and total > most_bytes:
-            break
-        rows.append(row)
+    waits = F.when(F.col("size") > most_bytes // 64, F.col("size")).otherwise(0)
+    for row in sample.where(F.col("size") <= most_bytes).orderBy(waits, "draw", "text").toLocalIterator():
+        if total + row.size <= most_bytes:
+            total += row.size
+            rows.append(row)
+        elif row.size > most_bytes // 64:
+            break  # those that follow are as long or longer
     return train([r.text.encode() for r in rows], np.array([r.label for r in rows], np.float32))
 
 

@@ -33,6 +33,18 @@ def test_classifier_tells_junk_it_has_not_seen(spark):
     assert len({r.score for r in odd if not r.text}) == 1
 
 
+@pytest.mark.parametrize("length", [19_000, 30_000])
+def test_one_long_text_leaves_room_for_the_others(spark, monkeypatch, length):
+    rng = random.Random(6)
+    keys = spark.range(200).where(classifier.fold("id") != 0).orderBy(F.xxhash64("id"))
+    first = keys.first().id
+    rows = [(i, "x" * length if i == first else " ".join(words(rng, 10)), "en", "web", 0) for i in range(200)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    monkeypatch.setattr(classifier, "train", lambda texts, labels: (texts, labels))
+    texts, drawn = classifier.fit(table(spark, rows), labels, most_bytes=20_000)
+    assert len(texts) >= keys.count() - 1 and set(drawn) == {0, 1} and sum(map(len, texts)) <= 20_000
+
+
 def test_classifier_without_both_labels_scores_their_share(spark):
     docs = table(spark, corpus())
     for labels, expected in (([], 0.5), ([(i, 1) for i in range(100)], 1.0)):
