@@ -70,6 +70,13 @@ def _tree_bucket():
     return F.pmod(F.xxhash64("tree_id"), F.col("buckets")).cast("int")
 
 
+def _join_with_nulls(df: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, where a missing value equals a missing value."""
+    renamed = other.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return df.join(renamed, same, how).drop(*[f"_{k}" for k in keys])
+
+
 def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Merge ``updates`` into the current-records table at ``table_path``, keyed by tree and year.
 
@@ -95,12 +102,12 @@ def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame, bucke
     # One row per campaign year.
     known = current.groupBy("campaign_year").agg(F.max("buckets").alias("known"))
     years = updates.groupBy("campaign_year").agg(F.ceil(F.count(F.lit(1)) / bucket_rows).cast("int").alias("wanted"))
-    buckets = years.join(known, "campaign_year", "left").select("campaign_year", F.coalesce("known", "wanted").alias("buckets"))
-    placed = updates.join(buckets.checkpoint(), "campaign_year").withColumn("tree_bucket", _tree_bucket())
-    kept = current.join(placed.select(*parts).distinct(), parts, "left_semi")
+    buckets = _join_with_nulls(years, known, ["campaign_year"], "left").select("campaign_year", F.coalesce("known", "wanted").alias("buckets"))
+    placed = _join_with_nulls(updates, buckets.checkpoint(), ["campaign_year"]).withColumn("tree_bucket", _tree_bucket())
+    kept = _join_with_nulls(current, placed.select(*parts).distinct(), parts, "left_semi")
     both = kept.unionByName(placed)
     merged = (
-        latest_records(both).join(both.select("campaign_year", "buckets").distinct(), "campaign_year")
+        _join_with_nulls(latest_records(both), both.select("campaign_year", "buckets").distinct(), ["campaign_year"])
         .withColumn("tree_bucket", _tree_bucket())
         .checkpoint()
     )

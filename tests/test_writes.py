@@ -43,6 +43,16 @@ def test_quarantine_tables_cover_all_data_lines(spark, scratch):
     assert spark.read.parquet(bad).count() == parsed.where("malformed").count()
 
 
+def test_merge_latest_keeps_records_without_a_year(spark, scratch):
+    rows = injections(spark, data_dir("sf0.001")).limit(50).withColumn("campaign_year", F.lit(None).cast("int")).localCheckpoint()
+    table = os.path.join(scratch, "current")
+    later = rows.limit(1).withColumn("received_at", F.expr("received_at + interval 1000 days")).localCheckpoint()
+    for updates, every in ((rows, rows), (later, rows.unionByName(later))):
+        merged = records.merge_latest(spark, table, updates).collect()
+        expected = records.latest_records(every).collect()
+        assert expected and sorted(map(tuple, merged), key=str) == sorted(map(tuple, expected), key=str)
+
+
 def test_merge_latest_upserts_by_tree_and_year(spark, scratch):
     folder = data_dir("sf0.01")
     table = os.path.join(scratch, "current")
