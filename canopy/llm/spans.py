@@ -1,10 +1,9 @@
-"""Remove passages that repeat anywhere in a corpus, by relative Lempel-Ziv parsing.
+"""Remove passages that repeat anywhere in a corpus, by matching windows of words.
 
-Texts are parsed relative to a reference that is the corpus itself. The reference is indexed in
-blocks. Every window of ``window`` words has an anchor, the 12-word phrase in it with the least
+The corpus is indexed in blocks. Every window of ``window`` words has an anchor, the 12-word phrase in it with the least
 hash, and a block holds all segments (neighbouring windows with one anchor) whose anchors fall to
-it. Equal windows have equal anchors, so a text needs to be parsed only against the blocks that
-can hold a match for it, each in a single pass over the corpus.
+it. Equal windows have equal anchors, so a text is compared only with the blocks that can hold
+a match for it, in a single pass over the corpus.
 
 In its block a segment is matched against all others with its anchor; what matches is a factor,
 taken as long as it goes. Factors that touch across the boundaries of segments are joined to
