@@ -15,10 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from canopy.llm.labelled import fold, labelled_sample
 from canopy.llm.tokens import batches_of_text
 
 CHUNK, STEP, FILTERS = 16, 8, 24
@@ -116,41 +116,13 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, rate: float
     return net
 
 
-def fold(key: Column | str, folds: int = 5) -> Column:
-    """A document's fold: crc32 of its key as text, modulo ``folds``. Null is fold 0."""
-    return F.coalesce(F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds)), F.lit(0))
-
-
 def fit(
     docs: DataFrame, labels: DataFrame, label: str = "quality", most: int = 4000, most_bytes: int = 24 << 20,
     key: str = "doc_id", text: str = "text",
 ) -> Network:
-    """Train on a bounded sample of labelled documents outside fold 0.
-
-    At most ``most`` documents, an even draw by a hash of the key, half of each label where
-    there are enough; whole texts, as many of the draw as fit into ``most_bytes`` together. A
-    text that does not fit is passed over, and one that would take more than a 64th of the room
-    waits until the others are in. Labels that are null do not count, and a key with several
-    labels takes the least.
-    """
-    known = labels.where(F.col(label).isNotNull() & (fold(key) != 0)).groupBy(key).agg(F.min(label).alias("label"))
-    drawn = known.where("label = 0").orderBy(F.xxhash64(key), key).limit(most // 2).unionByName(
-        known.where("label = 1").orderBy(F.xxhash64(key), key).limit(most // 2)
-    )
-    sample = (
-        docs.select(key, F.coalesce(text, F.lit("")).alias("text"))
-        .join(F.broadcast(drawn), key)
-        .select("text", "label", F.xxhash64(key).alias("draw"), F.octet_length("text").alias("size"))
-    )
-    rows, total = [], 0
-    waits = F.when(F.col("size") > most_bytes // 64, F.col("size")).otherwise(0)
-    for row in sample.where(F.col("size") <= most_bytes).orderBy(waits, "draw", "text").toLocalIterator():
-        if total + row.size <= most_bytes:
-            total += row.size
-            rows.append(row)
-        elif row.size > most_bytes // 64:
-            break  # those that follow are as long or longer
-    return train([r.text.encode() for r in rows], np.array([r.label for r in rows], np.float32))
+    """Train on a bounded sample of the labelled documents outside fold 0: see
+    :func:`~canopy.llm.labelled.labelled_sample`."""
+    return train(*labelled_sample(docs, labels.where(fold(key) != 0), label, most, most_bytes, key, text))
 
 
 def score_documents(docs: DataFrame, network: Network, text: str = "text", score: str = "score") -> DataFrame:

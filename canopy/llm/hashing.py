@@ -54,6 +54,32 @@ def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int)
     return (sums[ends] - sums[starts]) * _power(inverse, len(values) + 1)[starts]
 
 
+def word_places(
+    column: pa.Array, lower: bool = False, plain: bool = False
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(raw, starts, ends, offsets)``: the texts' bytes, where each word starts and ends in
+    them, and which word each text begins with, the total last. See :class:`Words`."""
+    column = pc.fill_null(column.cast(pa.large_string()), "")
+    first = column.offset
+    bounds = np.frombuffer(column.buffers()[1], np.int64)[first: first + len(column) + 1]
+    data = column.buffers()[2]
+    raw = np.frombuffer(data, np.uint8)[bounds[0]: bounds[-1]] if data else np.zeros(0, np.uint8)
+    bounds = bounds - bounds[0]
+    if lower:
+        raw = _LOWER[raw]
+    inside = ~(_PLAIN if plain else _SPACE)[raw]
+    before = np.zeros(len(raw), bool)
+    before[1:] = inside[:-1]
+    cuts = bounds[bounds < len(raw)]
+    before[cuts] = False
+    starts = np.flatnonzero(inside & ~before)
+    last = np.ones(len(raw), bool)
+    last[:-1] = ~inside[1:]
+    last[cuts[cuts > 0] - 1] = True
+    ends = np.flatnonzero(inside & last) + 1
+    return raw, starts, ends, np.searchsorted(starts, bounds)
+
+
 class Words:
     """The words of a column of texts.
 
@@ -63,24 +89,7 @@ class Words:
     """
 
     def __init__(self, column: pa.Array, lower: bool = False, plain: bool = False):
-        column = pc.fill_null(column.cast(pa.large_string()), "")
-        first = column.offset
-        bounds = np.frombuffer(column.buffers()[1], np.int64)[first: first + len(column) + 1]
-        data = column.buffers()[2]
-        raw = np.frombuffer(data, np.uint8)[bounds[0]: bounds[-1]] if data else np.zeros(0, np.uint8)
-        bounds = bounds - bounds[0]
-        if lower:
-            raw = _LOWER[raw]
-        inside = ~(_PLAIN if plain else _SPACE)[raw]
-        before = np.zeros(len(raw), bool)
-        before[1:] = inside[:-1]
-        cuts = bounds[bounds < len(raw)]
-        before[cuts] = False
-        starts = np.flatnonzero(inside & ~before)
-        last = np.ones(len(raw), bool)
-        last[:-1] = ~inside[1:]
-        last[cuts[cuts > 0] - 1] = True
-        ends = np.flatnonzero(inside & last) + 1
+        raw, starts, ends, self.offsets = word_places(column, lower, plain)
         self.hashes = np.empty(len(starts), np.uint64)
         at = 0
         while at < len(starts):
@@ -89,7 +98,6 @@ class Words:
             values = raw[low:high].astype(np.uint64) + np.uint64(1)
             self.hashes[at:to] = mix(_spans(values, starts[at:to] - low, ends[at:to] - low, _P))
             at = to
-        self.offsets = np.searchsorted(starts, bounds)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import classifier, fingerprints, jaccard, licences, mixing, neighbours, packing, spans, tokenfiles
+from canopy.llm import (
+    alignment, classifier, fingerprints, jaccard, licences, mixing, neighbours, packing, resampling, spans, tokenfiles,
+    toxicity,
+)
 from canopy.llm.shared import shared_folder
 from canopy.llm.tokens import tokenizer_path
 from canopy.sources.tables import read_table
@@ -78,3 +81,29 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
         "doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"),
         F.col("mix_target").alias("target"), (F.col("mix_size") * F.col("mix_copies")).alias("taken"),
     )
+
+
+def resampled_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Draw the twentieth of all documents that looks most like the benchmark texts: every
+    document's weight, score and, if it is drawn, rank."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return resampling.resample(docs, read_table(spark, source, "benchmark")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def aligned_tokens(spark: SparkSession, source: str) -> DataFrame:
+    """How a byte-level BPE and a SentencePiece vocabulary cut every document, and how usual its
+    pairs of overlapping tokens are in all documents."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return alignment.align_documents(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity with a factorization machine trained on labelled
+    documents outside fold 2 of 4; a document is predicted toxic from 0.3 on. Texts are
+    scored as :func:`~canopy.llm.classifier.score_documents` does for any model."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    held_out = classifier.fold("doc_id", 4) == 2
+    machine = toxicity.fit(docs, read_table(spark, source, "labels"), ~held_out)
+    return classifier.score_documents(docs, machine).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
