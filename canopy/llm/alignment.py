@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from canopy.llm.shared import written
+from canopy.llm.shared import lean, written
 from canopy.llm.tokens import batches_of_text
 
 _PART = 1 << 20  # bytes of text that are aligned at a time
@@ -209,7 +209,7 @@ def aligned_blocks(texts: DataFrame, first: str, second: str, most_bytes: int =
         if held:
             yield from finish(block, held)
 
-    return texts.select("text", "text_key", "copies").mapInArrow(run, _BLOCKS)
+    return texts.select("text", "text_key", "copies").mapInArrow(lean(run), _BLOCKS)
 
 
 def pair_counts(blocks: DataFrame, size: int) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from canopy.llm.labelled import fold, labelled_sample
+from canopy.llm.shared import lean
 from canopy.llm.tokens import batches_of_text
 
 CHUNK, STEP, FILTERS = 16, 8, 24
@@ -141,4 +142,4 @@ def score_documents(docs: DataFrame, network: Network, text: str = "text", score
                     [*part.columns, pa.array(network.score(texts), pa.float64())], [*batch.schema.names, score]
                 )
 
-    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField(score, DoubleType())]))
+    return kept.mapInArrow(lean(run), StructType([*kept.schema.fields, StructField(score, DoubleType())]))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.llm.hashing import Words, mix
-from canopy.llm.shared import continues, partitions, sorted_runs, written
+from canopy.llm.shared import continues, lean, partitions, sorted_runs, written
 from canopy.llm.tokens import batches_of_text
 from canopy.operators.components import connected_components
 
@@ -86,7 +86,7 @@ def _describe(docs: DataFrame, shingle: int) -> DataFrame:
                     count = 0
         yield frequent()
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, slot long")
+    return docs.mapInArrow(lean(run), "doc_id long, n_shingles long, set_id long, slot long")
 
 
 def _bitmap(slots: DataFrame) -> np.ndarray:
@@ -157,11 +157,11 @@ def _prefix_pairs(docs: DataFrame, frequent: np.ndarray, shingle: int, percent:
             if len(columns[0]):
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "size_a", "size_b"])
 
-    entries = docs.select("text").mapInArrow(prefixes, "token long, id long, size int")
+    entries = docs.select("text").mapInArrow(lean(prefixes), "token long, id long, size int")
     shared = (
         entries.repartition(partitions(docs.sparkSession), "token")
         .sortWithinPartitions("token", "id")
-        .mapInArrow(pairs, "a long, b long, size_a long, size_b long")
+        .mapInArrow(lean(pairs), "a long, b long, size_a long, size_b long")
         .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("size_a").alias("x"), F.min("size_b").alias("y"))
     )
     # Tokens shared outside the two prefixes all lie behind the prefix of one of the sets.
@@ -261,7 +261,7 @@ def _family_links(members: DataFrame, shingle: int, percent: int) -> DataFrame:
                     [pa.array(np.concatenate(c).astype(np.int64)) for c in out], ["set_id", "root", "links"]
                 )
 
-    return members.mapInArrow(run, "set_id long, root long, links long")
+    return members.mapInArrow(lean(run), "set_id long, root long, links long")
 
 
 def similar_documents(

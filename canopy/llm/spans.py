@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from canopy.llm.hashing import Words, mix
-from canopy.llm.shared import continues, goes_on, partitions, sorted_runs, written
+from canopy.llm.shared import continues, goes_on, lean, partitions, sorted_runs, written
 from canopy.llm.tokens import batches_of_text
 
 _PHRASE = 12
@@ -165,7 +165,7 @@ def repeated_windows(texts: DataFrame, window: int = 35, longest: int = _LONGEST
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: set[int] = set()
         for batch in batches:
-            for part in batches_of_text(batch, most_bytes=4 << 20):
+            for part in batches_of_text(batch, most_bytes=2 << 20):
                 names = part.column("text_id").to_pylist()
                 new = []
                 for name in names:
@@ -185,10 +185,10 @@ def repeated_windows(texts: DataFrame, window: int = 35, longest: int = _LONGEST
                 yield match_block(table)
 
     factors = written(
-        texts.select("text_id", "text").mapInArrow(index, "anchor long, text_id long, start long, windows binary")
+        texts.select("text_id", "text").mapInArrow(lean(index), "anchor long, text_id long, start long, windows binary")
         .repartition(partitions(texts.sparkSession), "anchor")
         .sortWithinPartitions("anchor", "text_id", "start")
-        .mapInArrow(match, "text_id long, first long, last long, key long"),
+        .mapInArrow(lean(match), "text_id long, first long, last long, key long"),
         "factors",
     )
     single = factors.where("key is not null").distinct()
@@ -212,12 +212,22 @@ def remove_repeats(docs: DataFrame, window: int = 35, text: str = "text", longes
         repeated_windows(texts, window, longest)
         .groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     )
-    copied = texts.groupBy("text_id").count().where("count > 1").select("text_id", F.lit(True).alias("copied"))
+    copied = texts.groupBy("text_id").count().where("count > 1").withColumn("copied", F.lit(True))
     marks = written(spans.join(copied, "text_id", "full"), "repeated-spans")
-    marked = named.join(
+    # At most a thousand texts can each be in more than a thousandth of the rows. Their rows are known
+    # by a broadcast and spread over all tasks; the others meet their spans by the text's hash.
+    common = marks.where(F.col("count") * 1000 > docs.count()).select(F.col("text_id").alias("_repeat_id"), F.lit(True).alias("_repeat_common"))
+    spread = F.xxhash64(F.lit(1), *[F.col(f"`{c}`") for c in docs.columns if c != text])
+    dealt = named.join(F.broadcast(common), "_repeat_id", "left").withColumn(
+        "_repeat_id", F.when(F.col("_repeat_common"), spread).otherwise(F.col("_repeat_id"))
+    )
+    marked = dealt.join(
         marks.select(F.col("text_id").alias("_repeat_id"), F.col("spans").alias("_repeat_spans"), F.col("copied").alias("_repeat_copied")),
         "_repeat_id", "left",
-    ).select(*[F.col(f"`{c}`") for c in docs.columns], "_repeat_spans", "_repeat_copied")
+    ).select(
+        *[F.col(f"`{c}`") for c in docs.columns], "_repeat_spans",
+        F.coalesce("_repeat_common", "_repeat_copied").alias("_repeat_copied"),
+    )
     position = docs.columns.index(text)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -244,4 +254,4 @@ def remove_repeats(docs: DataFrame, window: int = 35, text: str = "text", longes
                 )
 
     types = [StringType(), LongType(), LongType()]
-    return marked.mapInArrow(cut, StructType([*docs.schema.fields, *map(StructField, added, types)]))
+    return marked.mapInArrow(lean(cut), StructType([*docs.schema.fields, *map(StructField, added, types)]))
