@@ -7,8 +7,10 @@ that pair), a hash aggregation on a nearly unique key that never skews.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -204,32 +206,42 @@ def tree_dose_history(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def trees_due_for_treatment(
-    spark: SparkSession, source: str, year: int | None = None, interval: int = 2
-) -> DataFrame:
-    """Work list for the campaign ``year`` (default: the one after the last): trees whose last
-    treatment is at least ``interval`` years old, with their place and last known diameter.
+PLACE_COLUMNS = ("borough_code", "site_type", "civic_no", "street", "park_name", "x_coord", "y_coord")
 
-    The place comes from a tree's newest record, the diameter from the newest record with a
-    valid one. One aggregation finds both.
-    """
-    df = injections(spark, source)
-    planned = F.lit(year) if year is not None else df.agg(F.max("campaign_year") + 1).scalar()
-    place = ["borough_code", "site_type", "civic_no", "street", "park_name", "x_coord", "y_coord"]
+
+def planned_campaign(df: DataFrame, year: int | None = None) -> Column:
+    """``year``, or the campaign after the last one in ``df``."""
+    return F.lit(year) if year is not None else df.agg(F.max("campaign_year") + 1).scalar()
+
+
+def treated_trees(
+    df: DataFrame, year: int | None = None, interval: int = 2, columns: Sequence[str] = PLACE_COLUMNS
+) -> DataFrame:
+    """Every tree treated before the campaign ``year`` (default: the one after the last), with
+    ``last_year``, ``years_overdue`` (negative while it is protected), ``columns`` of its newest
+    record and ``dbh_cm`` of the newest one with a valid diameter. One aggregation finds both."""
+    planned = planned_campaign(df, year)
     newest = [F.col(c) for c in ("campaign_year", "received_at", "file_name", "line_no")]
     per_tree = df.where(F.col("campaign_year") < planned).groupBy("tree_id").agg(
-        F.max(F.struct(*newest, *place)).alias("_r"),
+        F.max(F.struct(*newest, *columns)).alias("_r"),
         F.max(F.when(valid_dbh(), F.struct(*newest, "dbh_cm"))).alias("_d"),
     )
     overdue = (planned - interval - F.col("last_year")).cast("int")
     return (
         per_tree.select("tree_id", F.col("_r.campaign_year").alias("last_year"), "_r", "_d")
         .withColumn("years_overdue", overdue)
-        .where("years_overdue >= 0")
-        .select("tree_id", "last_year", "years_overdue", *[F.col("_r")[c].alias(c) for c in place], F.col("_d.dbh_cm").alias("dbh_cm"))
+        .select("tree_id", "last_year", "years_overdue", *[F.col("_r")[c].alias(c) for c in columns], F.col("_d.dbh_cm").alias("dbh_cm"))
     )
 
 
+def trees_due_for_treatment(
+    spark: SparkSession, source: str, year: int | None = None, interval: int = 2
+) -> DataFrame:
+    """Work list for the campaign ``year`` (default: the one after the last): trees whose last
+    treatment is at least ``interval`` years old, with their place and last known diameter."""
+    return treated_trees(injections(spark, source), year, interval).where("years_overdue >= 0")
+
+
 def restated_park_counts(spark: SparkSession, source: str, cut_off_month: int = 1) -> DataFrame:
     """How late files and corrections changed each campaign's trees per park.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.keys import folded_name, names_park
 from canopy.operators.components import connected_components
+from canopy.operators.editjoin import similar_strings
 from canopy.operators.editlinks import one_edit_links
 from canopy.sources.tables import injections, park_estimates, parks
 
@@ -217,6 +218,30 @@ def park_name_clusters(spark: SparkSession, source: str) -> DataFrame:
     return comps.select(F.col("node").alias("folded"), F.col("component").alias("cluster")).orderBy("folded")
 
 
+def link_names(records: DataFrame, parks: DataFrame, per: int = 8) -> DataFrame:
+    """Link every park name in ``records`` to the registered parks it most likely means.
+
+    Names are compared by their folded forms. A park is a candidate if it is at most one edit per
+    ``per`` characters of the shorter form away; of the candidates, all at the least distance are
+    given. Names that fold to nothing, or have no candidate, get a null distance and no parks.
+    Only distinct names are compared, never records.
+    """
+    names = (
+        records.where(names_park()).groupBy("park_name").agg(F.count("*").alias("records"))
+        .withColumn("s", folded_name("park_name")).checkpoint()
+    )
+    registered = parks.select("park_id", folded_name("park_name").alias("t")).where("t <> ''").checkpoint()
+    pairs = similar_strings(names.where("s <> ''").select("s"), registered.select(F.col("t").alias("s")), per)
+    found = (
+        pairs.join(registered, "t").groupBy("s", "distance").agg(F.sort_array(F.collect_list("park_id")).alias("park_ids"))
+        .groupBy("s").agg(F.min(F.struct("distance", "park_ids")).alias("best"))
+    )
+    return names.join(found, "s", "left").select(
+        "park_name", "records", F.col("best.distance").alias("distance"),
+        F.coalesce("best.park_ids", F.array().cast("array<bigint>")).alias("park_ids"),
+    )
+
+
 # Grid cell side, in metres, for finding named records near an unnamed one.
 NEAR_METRES = 250.0
 
