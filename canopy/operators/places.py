@@ -7,12 +7,17 @@ their neighbours. Points at one place are one row.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.operators.components import connected_components
 
 
+_TILE = 64  # cells along the side of a tile, whose links are followed in one go
+
+
 def as_written(col: str) -> Column:
     """A coordinate as a decimal; null if it is missing, infinite or not a number."""
     finite = F.abs(F.col(col)) < 1e10
@@ -78,6 +83,57 @@ def nearest_points(queries: DataFrame, points: DataFrame, k: int = 5, side: floa
     return every.select("x", "y", "rank", "id", F.sqrt(F.col("squared").cast("double")).alias("distance"))
 
 
+def _joined(links: pa.Table) -> pa.Table:
+    """``(g, tx, ty, at, label)``: for each linked cell of a tile, the first cell connected with it."""
+    a, b = (links.column(c).to_numpy() for c in "ab")
+    label = np.arange(_TILE * _TILE)
+    while (label[a] != label[b]).any():
+        least = np.minimum(label[a], label[b])
+        for ends in (label[a], label[b]):
+            np.minimum.at(label, ends, least)
+        label = label[label]
+    at = np.unique(np.concatenate([a, b]))
+    while (label != label[label]).any():
+        label = label[label]
+    tile = links.select(["g", "tx", "ty"]).slice(0, 1).take(np.zeros(len(at), np.int64))
+    return tile.append_column("at", pa.array(at)).append_column("label", pa.array(label[at]))
+
+
+def _connected_cells(cells: DataFrame, links: DataFrame) -> DataFrame:
+    """``(g, cx, cy, spot)``: ``cells (g, cx, cy)`` with a name that all connected ones share.
+
+    ``links`` has the structs ``src`` and ``dst``. The cells of a tile are connected first, so only
+    the parts of clusters that cross tiles are left to follow.
+    """
+
+    def tile(cell: str) -> list[Column]:
+        return [F.col(f"{cell}g").alias("g"), *[F.floor(F.col(f"{cell}c{c}") / _TILE).alias(f"t{c}") for c in "xy"]]
+
+    def place(cell: str) -> Column:
+        return F.pmod(F.col(f"{cell}cx"), F.lit(_TILE)) * _TILE + F.pmod(F.col(f"{cell}cy"), F.lit(_TILE))
+
+    within = F.struct(*tile("src.")) == F.struct(*tile("dst."))
+    kind = cells.schema["g"].dataType.simpleString()
+    local = (
+        links.where(within).select(*tile("src."), place("src.").alias("a"), place("dst.").alias("b"))
+        .groupBy("g", "tx", "ty").applyInArrow(_joined, f"g {kind}, tx long, ty long, at long, label long")
+    )
+    parts = (
+        cells.select("g", "cx", "cy", *tile("")[1:], place("").alias("at")).join(local, ["g", "tx", "ty", "at"], "left")
+        .select(F.struct("g", "cx", "cy").alias("cell"), F.struct("g", "tx", "ty", F.coalesce("label", "at").alias("at")).alias("part"))
+        .checkpoint()
+    )
+    across = (
+        links.where(~within)
+        .join(parts.select(F.col("cell").alias("src"), F.col("part").alias("a")), "src")
+        .join(parts.select(F.col("cell").alias("dst"), F.col("part").alias("b")), "dst")
+        .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct().checkpoint()
+    )
+    ends = across.select(F.col("src").alias("part")).unionByName(across.select(F.col("dst").alias("part")))
+    spots = connected_components(ends.withColumnRenamed("part", "node"), across).withColumnRenamed("node", "part")
+    return parts.join(spots, "part", "left").select("cell.*", F.coalesce("component", "part").alias("spot"))
+
+
 def dense_clusters(points: DataFrame, within: float, least: int, group: str = "group") -> DataFrame:
     """``(group, cluster, dense, points, x, y)``: clusters of ``points (group, id, x, y)``.
 
@@ -110,8 +166,7 @@ def dense_clusters(points: DataFrame, within: float, least: int, group: str = "g
     from_cell = dense.select("g", "cx", "cy", "x", "y", node.alias("src"))
     to_cell = dense.select("g", "cx", "cy", F.col("x").alias("u"), F.col("y").alias("v"), node.alias("dst"))
     links = _around(from_cell, 2).join(to_cell, key).where(F.col("src") < F.col("dst")).where(near).select("src", "dst").distinct()
-    spots = connected_components(dense.select(node.alias("node")), links)
-    spots = spots.select("node.*", F.col("component").alias("spot")).checkpoint()
+    spots = _connected_cells(dense.select("g", "cx", "cy").distinct(), links.checkpoint()).checkpoint()
 
     clustered = dense.join(spots, key)
     summary = clustered.groupBy("spot").agg(
