@@ -100,9 +100,11 @@ def read_delivered_csv(
     return out
 
 
-def read_delivered_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
+def read_delivered_lines(spark: SparkSession, files: DataFrame, name: str = "file_name") -> DataFrame:
     """``(file_name, line_no, line)``: each file's decoded physical lines, numbered from 1.
 
+    With ``name="file_path"``, ``file_name`` holds whole paths, for folders where names repeat.
+
     Files are read with the text source split at ``\n`` only, so a final ``\r`` stays on
     its line and large files split into blocks read by many tasks. The text source keeps
     a line's bytes as they are; cast back to binary they are decoded with the file's
@@ -115,7 +117,7 @@ def read_delivered_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
         raw = spark.read.option("lineSep", "\n").text(paths)
         parts.append(
             raw.select(
-                F.col("_metadata.file_name").alias("file_name"),
+                F.col(f"_metadata.{name}").alias("file_name"),
                 F.col("_metadata.file_path").alias("_path"),
                 F.col("_metadata.file_block_start").alias("_block"),
                 F.monotonically_increasing_id().alias("_id"),

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.keys import names_park
-from canopy.streaming.common import latest_rows, run_available, state_folder, table_stream, write_changes
+from canopy.streaming.common import (
+    latest_rows, read_table_or_empty, run_available, state_folder, table_stream, write_changes,
+)
 
 COUNTS_SCHEMA = "park string, count bigint"
 FIRST_SEEN_SCHEMA = "park string, first_received_at timestamp, first_year int"
@@ -57,18 +59,23 @@ def first_sightings(records: DataFrame) -> DataFrame:
 
 
 def run_first_seen_parks(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
-    """Keep ``<folder>/first_seen``: one row per park name, announced when first seen.
+    """Keep ``<folder>/first_seen``, one row per park name, and announce new names.
 
-    The earliest sighting of each name lives in the checkpointed aggregation state; update
-    mode emits a name when it first appears and again only if a record received even
-    earlier arrives later, in which case its newer row counts. With
-    records arriving in ``received_at`` order a name is written exactly once. Restarts
-    resume from the state and the processed-file log, so no name is announced twice.
+    The earliest sighting of each name lives in the checkpointed aggregation state. A name goes
+    to ``<folder>/announced`` once, with the first batch that brings it. If a record received even
+    earlier arrives later, only the name's row in ``first_seen`` is corrected. Restarts resume from
+    the state and the processed-file log, and a replayed batch announces what it did before.
     """
-    table = os.path.join(folder, "first_seen")
+    table, announced = os.path.join(folder, "first_seen"), os.path.join(folder, "announced")
 
     def announce(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, table, batch_id)
+        batch = batch.persist()
+        try:
+            earlier = read_table_or_empty(batch.sparkSession, announced, f"{FIRST_SEEN_SCHEMA}, batch long")
+            write_changes(batch.join(earlier.where(F.col("batch") < batch_id), "park", "left_anti"), announced, batch_id)
+            write_changes(batch, table, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = first_sightings(records).writeStream.outputMode("update").foreachBatch(announce)
     run_available(writer, os.path.join(folder, "checkpoint"))

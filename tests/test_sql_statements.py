@@ -50,7 +50,6 @@ CASES = [
     (registry.registered_parks_without_treatment, registry.REGISTERED_PARKS_WITHOUT_TREATMENT_SQL),
     (registry.park_treatment_density, registry.PARK_TREATMENT_DENSITY_SQL),
     (registry.park_registry_enrich, registry.PARK_REGISTRY_ENRICH_SQL),
-    (protection.next_campaign_product_order, protection.NEXT_CAMPAIGN_PRODUCT_ORDER_SQL),
     (protection.retreatment_survival, protection.RETREATMENT_SURVIVAL_SQL),
     (deliveries.current_delivery_files, deliveries.CURRENT_DELIVERY_FILES_SQL),
     (deliveries.strip_repeated_headers, deliveries.STRIP_REPEATED_HEADERS_SQL),

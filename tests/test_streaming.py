@@ -128,6 +128,9 @@ def test_first_seen_exact_when_files_arrive_in_reverse_order(spark, scratch):
     out = parks.run_first_seen_parks(spark, stream, os.path.join(scratch, "state"))
     got = {r["park"]: (r["first_received_at"], r["first_year"]) for r in out.collect()}
     assert len(got) == out.count()
+    announced = spark.read.parquet(os.path.join(scratch, "state", "announced"))
+    assert sorted(r.park for r in announced.collect()) == sorted(got)  # corrections announce nothing
+    assert announced.select("park", "first_received_at").exceptAll(out.select("park", "first_received_at")).count() > 0
     df = injections(spark, data_dir("sf0.01")).where(names_park())
     best = df.groupBy("park_name").agg(F.min(F.struct("received_at", "campaign_year")).alias("m")).collect()
     assert got == {r[0]: (r["m"]["received_at"], r["m"]["campaign_year"]) for r in best}
