@@ -174,20 +174,24 @@ def nearest_neighbours(
     other rows with the largest inner product that were found, ties to the smaller id.
 
     Vectors that are null, zero, or hold null or non-finite components take no part, nor do rows
-    without an id or with another number of components than most have. A shard holds about
-    ``shard_size`` vectors, so memory stays bounded while shards grow in number. Rows of one id
-    are one query each; they never find their own id.
+    without an id. Vectors of different lengths have no inner product, so each length is searched by
+    itself. A shard holds about ``shard_size`` vectors, so memory stays bounded while shards grow in
+    number. An id that several rows share asks once, with the least of its vectors, and never finds
+    itself.
     """
-    valid = vectors.where(F.col(key).isNotNull() & usable(F.col(vector))).select(
-        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), queries.alias("asks")
-    )
-    sizes = valid.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").take(1)
-    size, count = (sizes[0]["size"], sizes[0]["count"]) if sizes else (0, 0)
-    shards = max(1, -(-count // shard_size))
-    valid = valid.where(F.size("vector") == size)
-    stored = valid.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "id", "vector")
-    asking = valid.where("asks").dropDuplicates(["id"]).select(
-        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "asks", "id", "vector"
+    vector_, id_ = F.col(vector).cast("array<double>").alias("vector"), F.col(key).cast("long").alias("id")
+    valid = vectors.where(F.col(key).isNotNull() & usable(F.col(vector))).select(id_, vector_, queries.alias("asks"))
+    # One row for each length that occurs: the shards it takes and the first of them.
+    lengths, shards = [], 0
+    for size, count in sorted(valid.groupBy(F.size("vector")).count().collect()):
+        lengths.append((size, shards, -(-count // shard_size)))
+        shards += lengths[-1][2]
+    layout = vectors.sparkSession.createDataFrame(lengths, "size int, first int, shards int")
+    valid = valid.join(F.broadcast(layout), F.size("vector") == F.col("size"))
+    own = F.col("first") + F.pmod(F.xxhash64("id"), F.col("shards")).cast("int")
+    stored = valid.select(own.alias("shard"), F.lit(False).alias("asks"), "id", "vector")
+    asking = valid.where("asks").groupBy("id").agg(F.min(F.struct("vector", "first", "shards")).alias("q")).select(
+        F.explode(F.expr("sequence(q.first, q.first + q.shards - 1)")).alias("shard"), F.lit(True).alias("asks"), "id", "q.vector"
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +200,7 @@ def nearest_neighbours(
             if not batch.num_rows:
                 continue
             own = batch.column("id").to_numpy()
-            values = batch.column("vector").flatten().to_numpy().reshape(len(own), size)
+            values = batch.column("vector").flatten().to_numpy().reshape(len(own), -1)
             asks = batch.column("asks").to_numpy(zero_copy_only=False)
             ids.append(own[~asks])
             rows.append(values[~asks])
@@ -218,7 +222,7 @@ def nearest_neighbours(
 
     found = (
         stored.unionByName(asking)
-        .repartitionById(shards, "shard")
+        .repartitionById(max(1, shards), "shard")
         .sortWithinPartitions("asks", "id")
         .select("asks", "id", "vector")
         .mapInArrow(run, "query_id long, vec_id long, score double")

@@ -89,3 +89,26 @@ def test_fewer_vectors_than_neighbours(spark):
     assert [(r["rank"], r.vec_id, r.score) for r in sorted(found)] == [(1, 2, 1.0), (2, 1, 0.5)]
     assert neighbours.nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
     assert neighbours.nearest_neighbours(df.limit(1), F.lit(True)).count() == 0
+
+
+def test_vectors_of_every_length_are_searched_among_their_own(spark):
+    rng = np.random.default_rng(5)
+    vectors = {i: rng.normal(size=(4, 4, 4, 7, 1)[i % 5]) for i in range(600)}
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(df, F.lit(True), k=3, shard_size=100).collect()
+    got = {}
+    for r in sorted(found, key=lambda r: r["rank"]):
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    hits = 0
+    for query, v in vectors.items():
+        alike = [i for i, w in vectors.items() if i != query and len(w) == len(v)]
+        hits += len(set(got[query]) & set(sorted(alike, key=lambda i: (-(vectors[i] @ v), i))[:3]))
+        assert len(got[query]) == 3 and set(got[query]) <= set(alike)
+    assert hits >= 0.95 * 3 * len(vectors)
+
+
+def test_a_repeated_id_asks_once_with_its_least_vector(spark):
+    df = spark.createDataFrame([(0, [5.0, 0.0]), (0, [0.0, 2.0]), (0, [0.0, 2.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
+    for order in (df, df.orderBy(F.desc("embedding"))):
+        found = neighbours.nearest_neighbours(order, F.col("vec_id") == 0).collect()
+        assert [(r["rank"], r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(1, 2, 2.0), (2, 1, 0.0)]
