@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.llm import (
-    alignment, classifier, fingerprints, jaccard, licences, mixing, neighbours, packing, resampling, spans, tokenfiles,
+    alignment, classifier, document_totals, fingerprints, jaccard, licences, mixing, neighbours, packing, resampling, spans, tokenfiles,
     toxicity,
 )
 from canopy.llm.shared import shared_folder
@@ -48,6 +48,20 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     return spans.remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+#: Tokenizer files of the versions that the collection's documents are counted with.
+TOKENIZER_VERSIONS = {"t1": "word_bpe_49k.json", "t2": "byte_bpe_50k.json", "t3": "byte_bpe_50k.json"}
+
+
+def changed_document_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Token counts by source, language and tokenizer version of the documents that
+    ``document_changes`` leaves, its batches applied one after the other."""
+    changes, folder = read_table(spark, source, "document_changes"), shared_folder(spark, "document-totals")
+    files = {version: tokenizer_path(name) for version, name in TOKENIZER_VERSIONS.items()}
+    for (batch,) in sorted(changes.select("batch_no").distinct().collect()):
+        document_totals.apply_changes(spark, folder, batch, changes.where(F.col("batch_no") == batch), files)
+    return document_totals.document_totals(spark, folder)
+
+
 def licence_notices(spark: SparkSession, source: str) -> DataFrame:
     """The licence notices in every document."""
     return licences.scan_licences(read_table(spark, source, "documents"))

@@ -2,7 +2,7 @@
 
 Tokenizers whose pieces never span white space give a word the same ids in every text.
 :class:`WordTokenizer` relies on that: it encodes each distinct word once and looks up the
-rest, which is many times faster on large batches.
+rest, which is many times faster on large batches. With any other tokenizer it encodes whole texts.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ WORD_BPE = "word_bpe_49k.json"
 # them into once they are lower-cased.
 _LATIN = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 _PIECES = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+# Encoded both ways when a file is opened, to see whether words keep their ids in a text.
+_SAMPLE = "The end of the World's 1234th day: don't stop_here, it's 3.14 or x2!  Où est l'été à Montréal?\n\n(ÀÉÎ) naïve cafés --- über\tweiß"
 
 
 def tokenizer_path(name: str = WORD_BPE) -> str:
@@ -30,8 +32,9 @@ def tokenizer_path(name: str = WORD_BPE) -> str:
 
 
 class WordTokenizer:
-    """Encodes columns of texts with a lower-casing word BPE tokenizer, no special tokens
-    added. The memory of known words is bounded: beyond ``most_words`` it starts afresh."""
+    """Encodes columns of texts with a tokenizer file, no special tokens added. The memory of known
+    words is bounded: beyond ``most_words`` it starts afresh. ``by_word`` tells whether words can be
+    looked up, which takes a lower-casing word BPE; other tokenizers get whole texts."""
 
     _open: dict[str, "WordTokenizer"] = {}
 
@@ -41,10 +44,18 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
+        self._forget()
+        self.by_word = self._splits_alike()
+
+    def _splits_alike(self) -> bool:
+        """Whether the words of the sample, encoded one by one, make up the ids of the whole."""
+        if self.tokenizer.pre_tokenizer is None:
+            return False
         # The model sees other letters as the characters that stand for their bytes.
         letters = [chr(c) for c in range(0xDF, 0x100) if _PIECES.fullmatch(chr(c)) and chr(c) != "÷"]
         self.shown = str.maketrans({c: self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
-        self._forget()
+        sample = pa.array([_SAMPLE])
+        return np.array_equal(self._encode_words(sample)[0], self._encode_texts(sample)[0])
 
     @classmethod
     def shared(cls, path: str, most_words: int = 400_000) -> "WordTokenizer":
@@ -91,11 +102,20 @@ class WordTokenizer:
         with the total at the end. ``end`` is appended to every text. Null counts as empty."""
         gc.disable()  # many small lists live for a moment; looking for cycles among them is wasted
         try:
-            return self._encode(column, end)
+            ids, offsets = self._encode_words(column) if self.by_word else self._encode_texts(column)
         finally:
             gc.enable()
+        if end is not None:
+            ids = np.insert(ids, offsets[1:], np.uint32(end))
+            offsets = offsets + np.arange(len(offsets))
+        return ids, offsets
+
+    def _encode_texts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = [x or "" for x in column.to_pylist()]
+        found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *found]), np.cumsum([0, *map(len, found)])
 
-    def _encode(self, column: pa.Array, end: int | None) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = [(x or "").encode().split() for x in column.to_pylist()]
         if len(self.known) > self.most_words:
             self._forget()
@@ -110,11 +130,7 @@ class WordTokenizer:
         places = np.repeat(self.starts[words] - after[:-1], lengths)
         places += np.arange(after[-1])
         ids = self.ids[places].astype(np.uint32)
-        offsets = after[np.concatenate([[0], np.cumsum(counts)])]
-        if end is not None:
-            ids = np.insert(ids, offsets[1:], np.uint32(end))
-            offsets = offsets + np.arange(len(offsets))
-        return ids, offsets
+        return ids, after[np.concatenate([[0], np.cumsum(counts)])]
 
 
 def batches_of_text(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 2 << 20):
