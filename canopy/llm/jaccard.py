@@ -33,6 +33,7 @@ _SLOT_BITS = 26  # frequent tokens are marked in a bitmap of this many bits: 8 M
 _COUNTED = 8_000_000  # shingles looked through at a time for those that several texts share
 _SMALL = 64  # sets sharing a token that are paired one by one; more are joined through one of them
 _BLOCK = 2048  # sets of a family compared in one task
+_FEW = 32  # sets of a block sharing a token that are counted pair by pair
 
 
 def least_overlap(total, percent: int):
@@ -184,18 +185,29 @@ def link_sets(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None =
     number = np.cumsum(times > 1) - 1
 
     def overlap(use: np.ndarray) -> np.ndarray:
-        """Number of common tokens of each pair, of the tokens to use."""
+        """Number of common tokens of each pair of different sets, of the tokens to use."""
         use = use & common
         row, column = rows[use], number[columns[use]]
         total, width = np.zeros((count, count), np.float32), max(64, (1 << 22) // count)
         order = np.argsort(column, kind="stable")
         row, column = row[order], column[order]
+        _, held = np.unique(column, return_counts=True)
+        few = np.repeat(held <= _FEW, held)
+        # A token of few sets adds its pairs one by one; the others are multiplied as a matrix.
+        a, b = row[few], column[few]
+        for step in range(1, min(_FEW, len(a))):
+            same = b[step:] == b[:-step]
+            if not same.any():
+                break
+            np.add.at(total, (a[:-step][same], a[step:][same]), 1)
+        total += total.T
+        row = row[~few]
+        column = np.repeat(np.arange(len(held) - np.count_nonzero(held <= _FEW)), held[held > _FEW])
         for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
             a, b = np.searchsorted(column, (low, low + width))
-            if a < b:
-                has = np.zeros((count, min(width, int(column[b - 1]) - low + 1)), np.float32)
-                has[row[a:b], column[a:b] - low] = 1
-                total += has @ has.T
+            has = np.zeros((count, int(column[b - 1]) - low + 1), np.float32)
+            has[row[a:b], column[a:b] - low] = 1
+            total += has @ has.T
         return total
 
     candidates = 100 * np.minimum.outer(sizes, sizes) >= percent * np.maximum.outer(sizes, sizes)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -76,6 +77,19 @@ def test_links_need_exactly_the_stated_similarity():
     assert not jaccard.link_sets(sets, 76)[0, 1]
 
 
+def test_many_small_clusters_of_a_large_family_are_compared_quickly():
+    rng = np.random.default_rng(5)
+    everywhere = rng.integers(1 << 63, size=4, dtype=np.uint64)
+    sets = []
+    for _ in range(1000):  # two near copies each, which share little with all others
+        own = rng.integers(1 << 63, size=400, dtype=np.uint64)
+        sets += [np.unique(np.concatenate([everywhere, own[:380]])), np.unique(np.concatenate([everywhere, own[20:]]))]
+    began = time.process_time()
+    linked = jaccard.link_sets(sets, 75)
+    assert time.process_time() - began < 15
+    assert [np.flatnonzero(row).tolist() for row in linked] == [[i ^ 1] for i in range(2000)]
+
+
 def cut(rows, window):
     texts = [(r[1] or "").encode().split() for r in rows]
     count = Counter(tuple(t[i: i + window]) for t in texts for i in range(len(t) - window + 1))
