@@ -12,6 +12,8 @@ such a prefix token in every one of several orders.
    blocks if it is large. There the other orders are applied, their filters intersected, and the
    remaining pairs verified on the whole sets.
 4. A family hands on only the links that join its groups, never all pairs.
+
+Tables of sets grow with the corpus, so they are merged, never broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -299,14 +301,14 @@ def similar_documents(
     sizes = families.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
     sets = named.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.count("*").alias("copies"))
     members = (
-        families.join(sizes, "component")
-        .join(sets, F.col("node") == F.col("set_id"))
+        families.join(sizes.hint("merge"), "component")
+        .join(sets.hint("merge"), F.col("node") == F.col("set_id"))
         .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
         .select("doc", "set_id", "copies", "block", "blocks", F.col("component").alias("family"))
     )
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     placed = (
-        docs.join(members, F.col("key").eqNullSafe(F.col("doc")))
+        docs.join(members.hint("merge"), F.col("key").eqNullSafe(F.col("doc")))
         .select("family", "block", "set_id", "copies", "text", others)
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("other")
@@ -319,13 +321,13 @@ def similar_documents(
     groups = connected_components(ends, links.select(F.col("set_id").alias("src"), F.col("root").alias("dst")))
     degrees = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     grouped = (
-        sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .join(degrees, "set_id", "left")
+        sets.join(groups.withColumnRenamed("node", "set_id").hint("merge"), "set_id", "left")
+        .join(degrees.hint("merge"), "set_id", "left")
         .select("set_id", "doc", "copies", "links", F.coalesce("component", "set_id").alias("component"))
     )
     least = grouped.groupBy("component").agg(F.min("doc").alias("component_id"))
-    classes = written(grouped.join(least, "component").select("set_id", "component_id", "copies", "links"), "classes")
-    return named.join(classes, "set_id", "left").select(
+    classes = written(grouped.join(least.hint("merge"), "component").select("set_id", "component_id", "copies", "links"), "classes")
+    return named.join(classes.hint("merge"), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.when(F.col("set_id").isNull(), 0).otherwise(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )

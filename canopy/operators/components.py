@@ -5,7 +5,8 @@ itself and its neighbours, and each node also adopts its label's own label (poin
 jumping), which shortens long chains. Rounds repeat until no label changes; the result is
 the least node of each component. Labels are checkpointed every round to the session's
 checkpoint folder, so lineage stays one round deep and a lost executor recomputes one
-round only.
+round only. Joins are merge joins: labels grow with the graph, and broadcasting them every
+round would fill the driver's memory.
 """
 
 from __future__ import annotations
@@ -30,18 +31,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
     labels = nodes.select(F.col(node).alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
         from_neighbours = (
-            both.join(labels.withColumnRenamed("node", "src"), "src")
+            both.join(labels.withColumnRenamed("node", "src").hint("merge"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("label").alias("nlabel"))
         )
         stepped = (
-            labels.join(from_neighbours, "node", "left")
+            labels.join(from_neighbours.hint("merge"), "node", "left")
             .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
         )
         # Pointer jumping: take the label of the node named by the label.
         jumped = (
             stepped.alias("a")
-            .join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left")
+            .join(stepped.alias("b").hint("merge"), F.col("a.label") == F.col("b.node"), "left")
             .select(
                 F.col("a.node").alias("node"),
                 F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
@@ -49,7 +50,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node")
             .checkpoint()
         )
         changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
+            jumped.join(labels.withColumnRenamed("label", "old").hint("merge"), "node")
             .where(F.col("label") != F.col("old"))
             .limit(1)
             .count()
