@@ -41,11 +41,22 @@ def _around(df: DataFrame, reach: int) -> DataFrame:
     ).drop("_step")
 
 
+def _fitting_side(points: DataFrame, side: float, most: int) -> float:
+    """``side``, or less where points are dense: a point then shares its cell with ``most`` on average."""
+    while side > 1:
+        cells = points.groupBy(_cell("x", side), _cell("y", side)).agg(F.count("*").cast("double").alias("n"))
+        inside = cells.agg(F.sum(F.col("n") * F.col("n")) / F.sum("n")).first()[0]
+        if not inside or inside <= 2 * most:
+            break
+        side = max(1.0, side * (most / inside) ** 0.5)
+    return side
+
+
 def nearest_points(queries: DataFrame, points: DataFrame, k: int = 5, side: float = 50.0) -> DataFrame:
     """``(x, y, rank, id, distance)``: the ``k`` nearest of ``points (id, x, y)`` to each distinct place
     of ``queries (x, y)``; equal distances go to the least id. Coordinates are decimals.
 
-    Cells of ``side`` are searched with their neighbours first. A place is done when its ``k``-th
+    Cells of ``side``, or narrower ones if those would hold many points, are searched with their neighbours first. A place is done when its ``k``-th
     point is no further than a cell is wide, as nothing nearer can lie outside; the others try cells
     four times as wide, until one cell and its neighbours hold all points. Few points are near in dense areas,
     and few places are left for wide cells.
@@ -55,6 +66,7 @@ def nearest_points(queries: DataFrame, points: DataFrame, k: int = 5, side: floa
     left = queries.select("x", "y").distinct().checkpoint()
     both = points.select("x", "y").unionByName(left)
     edges = both.agg(*[f(c).cast("double").alias(f"{f.__name__}_{c}") for c in "xy" for f in (F.min, F.max)]).first()
+    side = _fitting_side(points, side, k)
     extent = max((edges[f"max_{c}"] or 0) - (edges[f"min_{c}"] or 0) for c in "xy")
     order = Window.partitionBy("x", "y").orderBy("squared", "id")
     done = []
