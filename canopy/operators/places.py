@@ -29,6 +29,17 @@ def squared(x: str, y: str, u: str, v: str) -> Column:
     return (F.col(x) - F.col(u)) * (F.col(x) - F.col(u)) + (F.col(y) - F.col(v)) * (F.col(y) - F.col(v))
 
 
+def _in_reach(within: float) -> Column:
+    """Whether ``(x, y)`` and ``(u, v)`` are at most ``within`` apart: exact, but decimals are only
+    multiplied where doubles leave a doubt."""
+    across, up = (F.col("x") - F.col("u")).cast("double"), (F.col("y") - F.col("v")).cast("double")
+    about, limit = across * across + up * up, F.lit(within).cast("decimal(16,6)")
+    return (
+        F.when(about < within * within * (1 - 1e-6) - 1e-3, True).when(about > within * within * (1 + 1e-6) + 1e-3, False)
+        .otherwise(squared("x", "y", "u", "v") <= limit * limit)
+    )
+
+
 def _cell(col: str, side: float) -> Column:
     return F.floor(F.col(col).cast("double") / side)
 
@@ -146,6 +157,53 @@ def _connected_cells(cells: DataFrame, links: DataFrame) -> DataFrame:
     return parts.join(spots, "part", "left").select("cell.*", F.coalesce("component", "part").alias("spot"))
 
 
+def _linked_cells(dense: DataFrame, within: float, side: float) -> DataFrame:
+    """``(g, cx, cy, spot)``: cells of the points ``dense (g, cx, cy, x, y)`` with a name shared by all
+    cells that are connected by points in reach of each other.
+
+    The outermost points of neighbouring cells are compared first, four a cell, which connects nearly
+    all there is to connect where points are many. All points are compared only for neighbours that
+    are still apart, and of those only points in reach of the other cell.
+    """
+    key, node, near = ["g", "cx", "cy"], F.struct("g", "cx", "cy"), _in_reach(within)
+    by_x, by_y = F.struct("x", "y"), F.struct("y", "x")
+    ends = dense.groupBy(*key).agg(F.min(by_x).alias("a"), F.max(by_x).alias("b"), F.min(by_y).alias("c"), F.max(by_y).alias("d"))
+    outer = ends.select(
+        *key, F.explode(F.array_distinct(F.array(*[F.struct(f"{c}.x", f"{c}.y") for c in "abcd"]))).alias("p")
+    ).select(*key, "p.x", "p.y").checkpoint()
+    other = outer.select(*key, F.col("x").alias("u"), F.col("y").alias("v"), node.alias("dst"))
+    links = (
+        _around(outer.withColumn("src", node), 2).join(other, key).where(F.col("src") < F.col("dst")).where(near)
+        .select("src", "dst").distinct().checkpoint()
+    )
+    spots = _connected_cells(outer.select(*key).distinct(), links).checkpoint()
+
+    def reaches(cell: str) -> Column:
+        """Whether a point is near enough to the square of ``cell`` to reach a point in it."""
+        gaps = [
+            F.greatest(F.col(f"{cell}.c{c}") * side - F.col(c).cast("double"), F.col(c).cast("double") - (F.col(f"{cell}.c{c}") + 1) * side, F.lit(0.0))
+            for c in "xy"
+        ]
+        return gaps[0] * gaps[0] + gaps[1] * gaps[1] <= (within + 0.01) ** 2
+
+    apart = (
+        _around(spots.withColumns({"src": node, "a": F.col("spot")}).drop("spot"), 2)
+        .join(spots.withColumns({"dst": node, "b": F.col("spot")}).drop("spot"), key)
+        .where((F.col("src") < F.col("dst")) & (F.col("a") != F.col("b"))).select("src", "dst", "a", "b").checkpoint()
+    )
+    points = dense.select(node.alias("cell"), "x", "y")
+    first = apart.join(points.withColumnRenamed("cell", "src"), "src").where(reaches("dst"))
+    second = apart.join(points.withColumnRenamed("cell", "dst"), "dst").where(reaches("src"))
+    joined = (
+        first.join(second.select("src", "dst", F.col("x").alias("u"), F.col("y").alias("v")), ["src", "dst"]).where(near)
+        .select(F.col("a").alias("src"), F.col("b").alias("dst")).distinct().checkpoint()
+    )
+    if joined.isEmpty():
+        return spots
+    named = connected_components(joined.select(F.col("src").alias("node")).unionByName(joined.select(F.col("dst").alias("node"))), joined)
+    return spots.join(named.withColumnRenamed("node", "spot"), "spot", "left").select(*key, F.coalesce("component", "spot").alias("spot"))
+
+
 def dense_clusters(points: DataFrame, within: float, least: int, group: str = "group") -> DataFrame:
     """``(group, cluster, dense, points, x, y)``: clusters of ``points (group, id, x, y)``.
 
@@ -155,10 +213,9 @@ def dense_clusters(points: DataFrame, within: float, least: int, group: str = "g
     ``x, y`` the dense points' mean.
 
     All points of a cell are in reach of each other. So a cell with ``least`` points is dense without
-    a look at its neighbours, dense points of a cell are linked from the start, and what is left to
-    compare are the points of neighbouring cells.
+    a look at its neighbours, and dense points of a cell are linked from the start.
     """
-    side, reach = within * 0.7, F.lit(within).cast("decimal(16,6)") * F.lit(within).cast("decimal(16,6)")
+    side = within * 0.7
     places = (
         points.groupBy(F.col(group).alias("g"), "x", "y").agg(F.count("*").alias("n"), F.min("id").alias("id"))
         .withColumns({"cx": _cell("x", side), "cy": _cell("y", side)})
@@ -169,16 +226,12 @@ def dense_clusters(points: DataFrame, within: float, least: int, group: str = "g
 
     few = places.where(F.col("inside") < least).withColumns({"hx": F.col("cx"), "hy": F.col("cy")})
     other = places.select(*key, F.col("x").alias("u"), F.col("y").alias("v"), F.col("n").alias("m"))
-    near = squared("x", "y", "u", "v") <= reach
+    near = _in_reach(within)
     counted = _around(few, 2).join(other, key).where(near).groupBy("g", "x", "y").agg(F.sum("m").alias("around"))
     lone = counted.where(F.col("around") >= least).select("g", "x", "y")
     dense = places.where(F.col("inside") >= least).unionByName(places.join(lone, ["g", "x", "y"], "left_semi")).checkpoint()
 
-    node = F.struct("g", "cx", "cy")
-    from_cell = dense.select("g", "cx", "cy", "x", "y", node.alias("src"))
-    to_cell = dense.select("g", "cx", "cy", F.col("x").alias("u"), F.col("y").alias("v"), node.alias("dst"))
-    links = _around(from_cell, 2).join(to_cell, key).where(F.col("src") < F.col("dst")).where(near).select("src", "dst").distinct()
-    spots = _connected_cells(dense.select("g", "cx", "cy").distinct(), links.checkpoint()).checkpoint()
+    spots = _linked_cells(dense.select(*key, "x", "y"), within, side).checkpoint()
 
     clustered = dense.join(spots, key)
     summary = clustered.groupBy("spot").agg(
@@ -186,9 +239,10 @@ def dense_clusters(points: DataFrame, within: float, least: int, group: str = "g
         *[(F.sum(F.col(c) * F.col("n")).cast("double") / F.sum("n")).alias(c) for c in "xy"],
     )
     # A point counts where its own cell has a dense point, and where it reaches one of another cluster.
+    # A dense point reaches none of another, so only points of cells with few are compared.
     own = places.join(spots, key, "left").withColumnRenamed("spot", "home")
     reached = (
-        _around(own, 2).join(clustered.select(*key, "spot", F.col("x").alias("u"), F.col("y").alias("v")), key)
+        _around(own.where(F.col("inside") < least), 2).join(clustered.select(*key, "spot", F.col("x").alias("u"), F.col("y").alias("v")), key)
         .where(~F.col("home").eqNullSafe(F.col("spot"))).where(near).select("g", "x", "y", "n", "spot").distinct()
     )
     counts = (
