@@ -105,16 +105,18 @@ def merge_latest(spark: SparkSession, table_path: str, updates: DataFrame, bucke
     known = current.groupBy("campaign_year").agg(F.max("buckets").alias("known"))
     years = updates.groupBy("campaign_year").agg(F.ceil(F.count(F.lit(1)) / bucket_rows).cast("int").alias("wanted"))
     buckets = _join_with_nulls(years, known, ["campaign_year"], "left").select("campaign_year", F.coalesce("known", "wanted").alias("buckets"))
-    placed = _join_with_nulls(updates, buckets.checkpoint(), ["campaign_year"]).withColumn("tree_bucket", _tree_bucket())
-    kept = _join_with_nulls(current, placed.select(*parts).distinct(), parts, "left_semi")
-    both = kept.unionByName(placed)
+    # Broadcast: a shuffle on the year would bring all records of a campaign into one task.
+    buckets = F.broadcast(buckets.checkpoint())
+    placed = _join_with_nulls(updates, buckets, ["campaign_year"]).withColumn("tree_bucket", _tree_bucket())
+    kept = _join_with_nulls(current, F.broadcast(placed.select(*parts).distinct()), parts, "left_semi")
     merged = (
-        _join_with_nulls(latest_records(both), both.select("campaign_year", "buckets").distinct(), ["campaign_year"])
+        _join_with_nulls(latest_records(kept.unionByName(placed)), buckets, ["campaign_year"])
         .withColumn("tree_bucket", _tree_bucket())
         .checkpoint()
     )
+    # Rebalancing keeps a bucket together while it is small and shares a large one among tasks.
     (
-        merged.repartition(*parts)
+        merged.hint("rebalance", *parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)

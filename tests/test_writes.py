@@ -68,6 +68,24 @@ def test_merge_latest_upserts_by_tree_and_year(spark, scratch):
     assert again.count() == expected.count()
 
 
+def test_merge_shares_a_large_campaign_among_tasks(spark, scratch):
+    table = os.path.join(scratch, "current")
+    schema = injections(spark, data_dir("sf0.001")).schema
+    made = {"tree_id": "id", "campaign_year": "2016", "received_at": "timestamp_seconds(id)", "street": "sha2(string(id), 256)", "line_no": "id"}
+    columns = [f"cast({made.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in schema]
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        merged = records.merge_latest(spark, table, spark.range(20_000).selectExpr(*columns))
+        assert merged.count() == 20_000
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    written = glob.glob(os.path.join(table, "campaign_year=2016", "buckets=1", "tree_bucket=0", "*.parquet"))
+    assert len(written) > 4
+
+
 def test_merge_rewrites_only_touched_buckets(spark, scratch):
     import glob
 
