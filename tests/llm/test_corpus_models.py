@@ -135,6 +135,28 @@ def test_aligned_tokens_equal_a_walk_over_both_lists(spark, clashing):
     assert sorted(map(tuple, measures.collect()), key=order) == aligned([r[:2] for r in rows])
 
 
+def test_texts_align_alike_word_by_word():
+    """Made-up texts of all kinds of white space, marks and scripts, with a memory that fills up often."""
+    rng, pair = random.Random(3), alignment.tokenizer_pair(*paths())
+    aligner = alignment.WordAligner(pair, most_bytes=300)
+    assert aligner.by_word
+    letters = [" "] * 8 + list("ab'sZ1.,\n\t\r") + ["\u00a0", "\u3000", "\u2003", "\x1c", "\x85", "▁", "é", "漢", "🙂", "<s>", "<|endoftext|>", "the"]
+    for n in range(150):
+        texts = ["".join(rng.choices(letters[: 12 + n % 3 * 9], k=rng.randint(0, 50))) for _ in range(20)]
+        (counts, groups, pairs), whole = aligner.align(texts), alignment.align(pair, texts)
+        assert counts.tolist() == whole[0].tolist() and groups == whole[1] and pairs.tolist() == whole[2].tolist()
+
+
+def test_each_word_is_tokenised_once(monkeypatch):
+    aligner, encoded = alignment.WordAligner(alignment.tokenizer_pair(*paths())), []
+    encode = aligner.pair.encode
+    monkeypatch.setattr(aligner.pair, "encode", lambda texts: encoded.extend(texts) or encode(texts))
+    words = [f"word{i}" for i in range(50)]
+    for _ in range(3):
+        aligner.align([" ".join(words[i:] + words[:i]) for i in range(50)])
+    assert sorted(encoded) == sorted(words)
+
+
 def test_alignment_of_an_empty_table(spark):
     assert alignment.align_documents(table(spark, corpus()[:1]).where("false"), *paths()).count() == 0
 
